@@ -65,14 +65,14 @@ def stream_table(
 ) -> DataFrame:
     """Read a raw table as a stream of arriving files.
 
-    The raw folder is watched for files named like the table (``<table>.<ext>`` or,
-    for tables that arrive in parts, files inside ``<table>.<ext>/``); each new file
-    is processed once, and progress is recorded by the query's checkpoint.
+    The raw folder is watched for files named ``<table>*.<ext>`` (``tasks.parquet``,
+    ``tasks-0002.parquet``, ...); each new file is processed once, and progress is
+    recorded by the query's checkpoint.
     """
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    reader = reader.option("pathGlobFilter", f"{table}.{extension}")
+    reader = reader.option("pathGlobFilter", f"{table}*.{extension}")
     if extension == "csv":
         return reader.options(header=True, multiLine=True, escape='"').csv(raw_dir)
     if extension == "json":
