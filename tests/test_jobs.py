@@ -158,3 +158,37 @@ ODD_QUERIES = [
 def test_queries_run_on_odd_tables(spark, odd_dir, job):
     df = job(spark, odd_dir)
     df.select([F.col(c).cast("string") for c in df.columns]).collect()
+
+
+def test_placeholder_census_matches_a_brute_force_count(spark, sf001):
+    import collections
+
+    import pyarrow.parquet as pq
+
+    from silverline.functions.missing import CLEANING_TOKENS, PLACEHOLDER_WORDS, PROFILE_TOKENS
+
+    expected = collections.Counter()
+    flags = {}
+    for table in SPECS:
+        data = pq.read_table(f"{sf001}/{table}.parquet")
+        for name, column in zip(data.column_names, data.columns):
+            if str(column.type) != "string":
+                continue
+            for value in column.to_pylist():
+                if value is not None:
+                    stripped = value.strip(" \t").lower()
+                    if stripped != "" and stripped not in PLACEHOLDER_WORDS:
+                        continue
+                key = (table, name, value)
+                expected[key] += 1
+                if value is None:
+                    flags[key] = (True, True)
+                else:
+                    blank = value.strip(" ") == "" or value in CLEANING_TOKENS
+                    missing = value.strip(" ") == "" or value.lower() == "nan" or value in PROFILE_TOKENS
+                    flags[key] = (blank, missing)
+    got = {
+        (r.datasource, r.column, r.form): (r.rows, r.cleaned_to_null, r.profiled_missing)
+        for r in quality.placeholder_token_census(spark, sf001).collect()
+    }
+    assert got == {k: (n, *flags[k]) for k, n in expected.items()}
