@@ -31,6 +31,10 @@ def start_silver_stream(
     """Start the streaming silver job for ``table``; returns the running query."""
     spec = SPECS[table]
     cleaned = clean_table(stream_table(spark, raw_dir, table, spec.schema), spec)
+    # Spread each micro-batch over the partition folders so date folders are
+    # written in parallel, one writer per folder, instead of every input split
+    # writing a file into every folder it touches.
+    cleaned = cleaned.hint("rebalance", *spec.partition_columns)
     writer = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")
