@@ -141,6 +141,19 @@ def test_refresh_reports_every_output(spark, sf001):
     assert rows["department_mart"].rows_in == silver_employees == rows["employees"].rows_out
 
 
+
+def test_refresh_stops_at_a_failing_output(spark, sf001):
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for table in SPECS:
+        if table != "tasks":
+            os.symlink(f"{sf001}/{table}.parquet", f"{raw}/{table}.parquet")
+    out = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    with pytest.raises(refresh.RefreshFailed) as failed:
+        refresh.refresh_layers(spark, raw, out)
+    assert failed.value.output == "tasks"
+    assert not os.path.exists(f"{out}/gold/department_mart")
+    assert not os.path.exists(f"{out}/quality/quality_report")
+
 ODD_QUERIES = [
     gold.department_mart_budget_once,
     gold.workforce_profile,
