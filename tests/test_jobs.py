@@ -205,3 +205,54 @@ def test_placeholder_census_matches_a_brute_force_count(spark, sf001):
         for r in quality.placeholder_token_census(spark, sf001).collect()
     }
     assert got == {k: (n, *flags[k]) for k, n in expected.items()}
+
+
+def test_salary_history_gaps_on_hand_built_rows(spark):
+    import datetime as dt
+
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    d = dt.date
+    # (id, employee, effective date, change reason, department)
+    rows = [
+        ("1", "gap", d(2019, 3, 1), "Hire", "D1"),
+        ("2", "gap", d(2021, 3, 1), "Annual Review", "D1"),
+        ("3", "gap", None, "Annual Review", "D1"),  # default date: not a year
+        ("4", "moved", d(2020, 1, 1), "Hire", "D1"),
+        ("5", "moved", d(2020, 6, 1), " TRANSFER ", "D2"),
+        ("6", "moved", d(2021, 1, 1), "Annual_Review", "D3"),
+        ("7", "steady", d(2020, 1, 1), "Hire", "D1"),
+        ("8", "steady", d(2021, 1, 1), "Annual Review", "D1"),
+        ("9", "single", d(2018, 1, 1), "Hire", "D1"),
+        ("10", "undated", None, "Hire", "D1"),
+        ("11", "undated", None, "Promotion", "D2"),
+        ("12", "blank", d(2020, 1, 1), "Hire", "  "),  # blank department: row dropped
+        ("13", "blank", d(2024, 1, 1), "Hire", "D1"),
+    ]
+    columns = list(zip(*rows))
+    table = pa.table(
+        {
+            "id": pa.array(columns[0], pa.string()),
+            "employee_id": pa.array(columns[1], pa.string()),
+            "salary": pa.array([1000] * len(rows), pa.int64()),
+            "effective_date": pa.array(columns[2], pa.date32()),
+            "change_reason": pa.array(columns[3], pa.string()),
+            "department_id": pa.array(columns[4], pa.string()),
+            "position": pa.array(["Engineer"] * len(rows), pa.string()),
+            "currency": pa.array(["USD"] * len(rows), pa.string()),
+            "bonus_amount": pa.array([0] * len(rows), pa.int64()),
+            "stock_options": pa.array([0] * len(rows), pa.int64()),
+        }
+    )
+    raw = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    pq.write_table(table, f"{raw}/salary_history.parquet")
+    got = {r.employee_id: r for r in workloads.salary_history_gaps(spark, raw).collect()}
+    assert set(got) == {"gap", "moved", "undated"}
+    gap = got["gap"]
+    assert (gap.records, gap.first_year, gap.last_year, gap.missing_years) == (3, 2019, 2021, 1)
+    assert gap.unexplained_departments == 0
+    moved = got["moved"]
+    assert (moved.missing_years, moved.departments, moved.transfers, moved.unexplained_departments) == (0, 3, 1, 1)
+    undated = got["undated"]
+    assert (undated.first_year, undated.missing_years, undated.unexplained_departments) == (None, 0, 1)
