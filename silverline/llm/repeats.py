@@ -322,7 +322,7 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_rows: bool = False)
                     spans_left = int((~stay[1:] & stay[:-1]).sum()) + int(len(stay) > 0 and not stay[0])
                 out.append((len(data), gone, spans_left, hashlib.sha256(kept).hexdigest(), *[kept.decode(errors="ignore")] * whole_rows))
             columns = [pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)]
-            whole = [batch.column("doc")] * whole_rows
+            whole = [batch.column("doc")] if whole_rows else []
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, *whole], names=schema.names)
 
     return rows.join(spans, "doc_id", "left").mapInArrow(remove, schema)
