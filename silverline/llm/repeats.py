@@ -17,9 +17,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from silverline.llm.shared import stored, with_short_batches
+from silverline.llm.shared import with_short_batches
 
-GRAM = 16
+#: Bytes of a gram: three times eight, which is how it is hashed.
+GRAM = 24
 
 #: Windows in one fragment at most.  Only periodic text has longer runs; they are split.
 RUN = 60
@@ -37,10 +38,9 @@ def _mix(values: np.ndarray) -> np.ndarray:
 def picked_grams(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Runs of window starts that pick the same gram: its hash, the first start, their number."""
     one = _mix(np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1))
-    step = 1
-    while step < GRAM:
+    for step in (1, 2, 4):
         one = _mix(one[:-step] + (one[step:] << np.uint64(1)))
-        step *= 2
+    one = _mix(one[: 8 - GRAM] + (one[8 : 16 - GRAM] << np.uint64(1)) + (one[GRAM - 8 :] << np.uint64(2)))
     span, step, least = length - GRAM + 1, 1, one
     while 2 * step <= span:
         least = np.minimum(least[:-step], least[step:])
@@ -83,7 +83,7 @@ def candidate_fragments(docs: DataFrame, length: int) -> DataFrame:
     are batches.
     """
     shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fields = "shard int, settled boolean, grams array<long>, doc_ids array<long>, places array<long>"
+    fields = "shard int, settled boolean, grams array<int>, doc_ids array<long>, places array<long>"
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _batches(batches):
@@ -92,36 +92,42 @@ def candidate_fragments(docs: DataFrame, length: int) -> DataFrame:
                 data = text.as_buffer().to_pybytes()
                 if len(data) >= length:
                     grams, starts, counts = picked_grams(data, length)
-                    found.append((grams.view(np.int64), np.full(len(grams), doc_id), starts * 64 + counts))
+                    found.append((grams, np.full(len(grams), doc_id), starts * 64 + counts))
             if not found:
                 continue
             grams, ids, places = (np.concatenate(x) for x in zip(*found, strict=True))
             order, edges = _split(grams)
-            grams, ids, places = grams[order], ids[order], places[order]
-            shared = np.minimum.reduceat(ids, edges) != np.maximum.reduceat(ids, edges)
-            known = np.repeat(shared, np.diff(np.append(edges, len(grams))))
-            yield row(-1, True, grams[known], ids[known], places[known])
-            once = edges[shared]
-            grams = np.concatenate([grams[~known], grams[once]])
-            ids = np.concatenate([ids[~known], ids[once]])
-            places = np.concatenate([places[~known], np.full(len(once), -1)])
-            order, edges = _split(grams.view(np.uint64) % np.uint64(shards))
-            for places_in in np.split(order, edges[1:]):
-                yield row(int(grams[places_in[0]].view(np.uint64) % np.uint64(shards)), False, grams[places_in], ids[places_in], places[places_in])
-
-    def row(shard: int, settled: bool, *values: np.ndarray) -> pa.RecordBatch:
-        lists = [pa.array([v], pa.list_(pa.int64())) for v in values]
-        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), pa.array([settled]), *lists], names=["shard", "settled", "grams", "doc_ids", "places"])
+            ranked = ids[order]
+            shared = np.minimum.reduceat(ranked, edges) != np.maximum.reduceat(ranked, edges)
+            known = np.zeros(len(grams), dtype=bool)
+            known[order] = np.repeat(shared, np.diff(np.append(edges, len(grams))))
+            once = order[edges[shared]]
+            for settled, rows, spots in (
+                (True, np.flatnonzero(known), places[known]),
+                (False, np.concatenate([np.flatnonzero(~known), once]), np.concatenate([places[~known], np.full(len(once), -1)])),
+            ):
+                shard = (grams[rows] % np.uint64(shards)).astype(np.int64)
+                inner = (grams[rows] // np.uint64(shards)).astype(np.uint32).view(np.int32)
+                order, edges = _split(shard)
+                for chosen in np.split(order, edges[1:]) if len(order) else []:
+                    values = (inner[chosen], ids[rows[chosen]], spots[chosen])
+                    lists = [pa.array([v], pa.list_(k)) for v, k in zip(values, (pa.int32(), pa.int64(), pa.int64()), strict=True)]
+                    yield pa.RecordBatch.from_arrays([pa.array([shard[chosen[0]]], pa.int32()), pa.array([settled]), *lists], names=["shard", "settled", "grams", "doc_ids", "places"])
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, kept = None, []
         for batch in batches:
-            for at, shard in enumerate(batch.column("shard").to_pylist()):
+            for at, (shard, settled) in enumerate(zip(batch.column("shard").to_pylist(), batch.column("settled").to_pylist(), strict=True)):
+                grams, ids, places = (batch.column(c)[at].values.to_numpy() for c in ("grams", "doc_ids", "places"))
+                grams = grams.view(np.uint32).astype(np.int64) * shards + shard
+                if settled:
+                    yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(ids), pa.array(places)], names=["gram", "doc_id", "place"])
+                    continue
                 if shard != now and kept:
                     yield shared_places(kept)
                     kept = []
                 now = shard
-                kept.append([batch.column(c)[at].values.to_numpy() for c in ("grams", "doc_ids", "places")])
+                kept.append((grams, ids, places))
         if kept:
             yield shared_places(kept)
 
@@ -130,17 +136,16 @@ def candidate_fragments(docs: DataFrame, length: int) -> DataFrame:
         order, edges = _split(grams)
         ranked = ids[order]
         many = np.minimum.reduceat(ranked, edges) != np.maximum.reduceat(ranked, edges)
+        # A gram settled in some batch is known to repeat, even if only one document names it here.
+        many |= np.minimum.reduceat(places[order], edges) < 0
         chosen = order[np.repeat(many, np.diff(np.append(edges, len(order))))]
         chosen = chosen[places[chosen] >= 0]
         return pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in (grams, ids, places)], names=["gram", "doc_id", "place"])
 
     texts = docs.where(F.octet_length("text") >= length).where("doc_id is not null")
     picked = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pick, fields)
-    picked = stored(picked, "grams")
-    asked = picked.where("not settled").select("shard", "grams", "doc_ids", "places").repartition("shard").sortWithinPartitions("shard")
-    found = asked.mapInArrow(repeated, "gram long, doc_id long, place long")
-    known = picked.where("settled").select(F.explode(F.arrays_zip("grams", "doc_ids", "places")).alias("p"))
-    return found.union(known.select("p.grams", "p.doc_ids", "p.places"))
+    spread = F.when(F.col("settled"), F.xxhash64("doc_ids")).otherwise(F.col("shard"))
+    return picked.repartition(spread).sortWithinPartitions("shard").mapInArrow(repeated, "gram long, doc_id long, place long")
 
 
 def suffix_groups(fragments: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
@@ -212,15 +217,18 @@ def repeat_groups(docs: DataFrame, length: int = 50) -> DataFrame:
     group across batches.  Null ids, null texts and texts below ``length`` have no repeats.
     """
     with_short_batches(docs.sparkSession)
-    places = stored(candidate_fragments(docs, length), "fragments")
-    wanted = places.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"), F.collect_list("place").alias("places"))
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text").join(wanted, "doc_id")
-    fields = "route long, fragment binary, doc_ids array<long>, starts array<long>"
+    wanted = candidate_fragments(docs, length).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
+    wanted = wanted.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"), F.collect_list("place").alias("places"))
+    # An outer join, so that removing the repeats can use the same shuffled texts again.
+    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
+    fields = "route long, fragment binary, doc_id long, start long, more_ids array<long>, more_starts array<long>"
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _batches(batches):
             same: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
             for doc_id, text, grams, spots in zip(*(part.column(c) for c in ("doc_id", "text", "grams", "places")), strict=True):
+                if not grams.is_valid or not text.is_valid:
+                    continue
                 doc_id, data = doc_id.as_py(), text.as_buffer().to_pybytes()
                 for gram, place in zip(grams.values.to_pylist(), spots.values.to_pylist(), strict=True):
                     start = place >> 6
@@ -228,28 +236,28 @@ def repeat_groups(docs: DataFrame, length: int = 50) -> DataFrame:
             rows = []
             for (gram, fragment), found in same.items():
                 first = min(found)
-                rows.append((gram, fragment, [first[0]], [first[1]]))
+                rows.append((gram, fragment, *first, None, None))
                 if len(found) > 1:
-                    rows.append((hash(first) ^ gram, len(fragment).to_bytes(4, "little"), *zip(*found, strict=True)))
+                    rows.append((hash(first) ^ gram, None, first[0], len(fragment), *zip(*found, strict=True)))
             for at in range(0, len(rows), 20_000):
                 columns = zip(*rows[at : at + 20_000], strict=True)
-                kinds = (pa.int64(), pa.binary(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=["route", "fragment", "doc_ids", "starts"])
+                kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
+                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=["route", "fragment", "doc_id", "start", "more_ids", "more_starts"])
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         kept: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
         now = None
         for batch in batches:
             out = []
-            for route, fragment, ids, starts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if len(fragment) < length:
-                    out.append((int.from_bytes(fragment, "little"), min(ids), ids, starts))
+            for route, fragment, doc_id, start, ids, starts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if fragment is None:
+                    out.append((start, doc_id, ids, starts))
                     continue
                 if route != now and len(kept) >= FRAGMENTS:
                     out.extend(groups(kept))
                     kept = {}
                 now = route
-                kept.setdefault((route, fragment), []).append((ids[0], starts[0]))
+                kept.setdefault((route, fragment), []).append((doc_id, start))
             yield result(out)
         yield result(groups(kept))
 
@@ -292,7 +300,7 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_rows: bool = False)
     places = groups.select("n_bytes", "first_id", F.explode(F.arrays_zip("doc_ids", "starts")).alias("p"))
     later = places.where("p.doc_ids > first_id").select(F.col("p.doc_ids").alias("doc_id"), "p.starts", "n_bytes")
     spans = later.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("n_bytes").alias("sizes"))
-    spans = stored(spans, "repeated-spans")
+    spans = spans.withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     schema = T.StructType(
         [docs.schema["doc_id"]]
         + [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
