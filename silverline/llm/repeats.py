@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from silverline.llm.shared import with_short_batches
+from silverline.llm.shared import stored, with_short_batches
 
 #: Bytes of a gram: three times eight, which is how it is hashed.
 GRAM = 24
@@ -219,6 +219,7 @@ def repeat_groups(docs: DataFrame, length: int = 50) -> DataFrame:
     with_short_batches(docs.sparkSession)
     wanted = candidate_fragments(docs, length).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
     wanted = wanted.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"), F.collect_list("place").alias("places"))
+    wanted = stored(wanted, "repeated-grams")
     # An outer join, so that removing the repeats can use the same shuffled texts again.
     texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
     fields = "route long, fragment binary, doc_id long, start long, more_ids array<long>, more_starts array<long>"

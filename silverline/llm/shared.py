@@ -10,6 +10,8 @@ from silverline.sources.locations import new_run_dir
 #: Rows per Arrow batch sent to Python; documents may be long, so batches stay short.
 ARROW_ROWS = 500
 
+SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
@@ -20,11 +22,18 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back.
 
     This cuts the lineage: later steps, and tasks re-run after a lost executor, read
-    the files instead of computing everything before them again.
+    the files instead of computing everything before them again.  Shuffle files of the
+    finished steps are removed at once.
     """
-    path = new_run_dir(df.sparkSession, job)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = new_run_dir(spark, job)
+    before = spark.conf.get(SHUFFLE_CLEANUP)
+    spark.conf.set(SHUFFLE_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(SHUFFLE_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def with_short_batches(spark: SparkSession) -> None:
