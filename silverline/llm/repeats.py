@@ -2,8 +2,10 @@
 
 Texts are compared as UTF-8 bytes.  Every window of ``length`` bytes picks one short gram in it
 by content alone (the one with the smallest hash), so equal windows pick the same gram.
-Fragments of text around the same gram are brought together, and only there are suffixes
-sorted: no task needs a whole corpus, and unrelated text is never compared.
+All windows that pick one occurrence of a gram form a fragment.  Fragments that are equal
+as a whole are grouped by their hash; different fragments round the same gram are brought
+together, and only there are suffixes sorted.  No task needs a whole corpus, and unrelated
+text is never compared.
 """
 
 from __future__ import annotations
@@ -27,7 +29,7 @@ RUN = 60
 
 #: Text examined at once, in bytes, and fragments whose suffixes are sorted together.
 BATCH_BYTES = 8 << 20
-FRAGMENTS = 40_000
+FRAGMENTS = 15_000
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -35,11 +37,23 @@ def _mix(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(32))
 
 
-def picked_grams(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of window starts that pick the same gram: its hash, the first start, their number."""
+#: An odd number and its inverse modulo 2**64, which make hashes of runs independent of place.
+_BASE = 0x9E3779B97F4A7C15
+_INVERSE = pow(_BASE, -1, 1 << 64)
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    out = np.full(count + 1, base, dtype=np.uint64)
+    out[0] = 1
+    return np.cumprod(out, dtype=np.uint64)
+
+
+def picked_grams(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Fragments of a text: gram hash, fragment hash, first window's start, number of windows."""
     one = _mix(np.frombuffer(text, dtype=np.uint8).astype(np.uint64) + np.uint64(1))
     for step in (1, 2, 4):
         one = _mix(one[:-step] + (one[step:] << np.uint64(1)))
+    before = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(one * _powers(_BASE, len(one) - 1), dtype=np.uint64)])
     one = _mix(one[: 8 - GRAM] + (one[8 : 16 - GRAM] << np.uint64(1)) + (one[GRAM - 8 :] << np.uint64(2)))
     span, step, least = length - GRAM + 1, 1, one
     while 2 * step <= span:
@@ -52,7 +66,9 @@ def picked_grams(text: bytes, length: int) -> tuple[np.ndarray, np.ndarray, np.n
     parts = -(-counts // RUN)
     inner = RUN * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
     counts = np.minimum(np.repeat(counts, parts) - inner, RUN)
-    return np.repeat(least[first], parts), np.repeat(first, parts) + inner, counts
+    first, least = np.repeat(first, parts) + inner, np.repeat(least[first], parts)
+    whole = (before[first + counts + length - 8] - before[first]) * _powers(_INVERSE, len(text))[first]
+    return least, _mix(whole + counts.astype(np.uint64)), first, counts
 
 
 def _batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -75,15 +91,43 @@ def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(keys)])
 
 
-def candidate_fragments(docs: DataFrame, length: int) -> DataFrame:
-    """Places whose gram occurs in several documents: ``doc_id``, ``gram``, ``start``, ``windows``.
+def _equal_fragments(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group equal fragments.
+
+    Returns an order that puts them together by ascending document, the start of each group
+    in it, and which rows of the order belong to their group's first document.
+    """
+    order = np.argsort(ids, kind="stable")
+    inner, edges = _split(hashes[order])
+    order = order[inner]
+    ranked = ids[order]
+    return order, edges, ranked == np.repeat(ranked[edges], np.diff(np.append(edges, len(order))))
+
+
+_FRAGMENT_GROUPS = "gram long, start long, n_bytes long, first_id long, doc_ids array<long>, starts array<long>"
+
+
+def shared_fragments(docs: DataFrame, length: int) -> DataFrame:
+    """Equal fragments of different documents, and those that may be equal in part.
 
-    A gram that several documents of one batch share is settled there and sent on once,
-    so a passage in a third of all documents reaches no task more often than there
-    are batches.
+    Rows with ``doc_ids`` and ``starts`` list where several documents hold the same ``n_bytes``.  Rows
+    with ``gram`` and ``start`` are fragments of document ``first_id`` whose gram also stands in a
+    different fragment of another document.  Copies within a batch of documents are
+    grouped there, and only their first document is sent on, so a passage in a third of
+    all documents reaches no task more often than there are batches.
     """
     shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    fields = "shard int, settled boolean, grams array<int>, doc_ids array<long>, places array<long>"
+    names = ["gram", "start", "n_bytes", "first_id", "doc_ids", "starts"]
+
+    def copies(order: np.ndarray, edges: np.ndarray, first: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
+        several = np.add.reduceat(~first, edges) > 0 if len(edges) else np.zeros(0, dtype=bool)
+        sizes = np.diff(np.append(edges, len(order)))
+        members = order[np.repeat(several, sizes)]
+        ends = pa.array(np.concatenate([[0], np.cumsum(sizes[several])]).astype(np.int32))
+        heads = order[edges[several]]
+        none = pa.nulls(len(heads), pa.int64())
+        lists = [pa.ListArray.from_arrays(ends, pa.array(x)) for x in (ids[members], places[members] >> 6)]
+        return pa.RecordBatch.from_arrays([none, none, pa.array((places[heads] & 63) + length - 1), pa.array(ids[heads]), *lists], names=names)
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in _batches(batches):
@@ -91,65 +135,67 @@ def candidate_fragments(docs: DataFrame, length: int) -> DataFrame:
             for doc_id, text in zip(part.column("doc_id").to_pylist(), part.column("text"), strict=True):
                 data = text.as_buffer().to_pybytes()
                 if len(data) >= length:
-                    grams, starts, counts = picked_grams(data, length)
-                    found.append((grams, np.full(len(grams), doc_id), starts * 64 + counts))
+                    grams, hashes, starts, counts = picked_grams(data, length)
+                    found.append((grams, hashes, np.full(len(grams), doc_id), starts * 64 + counts))
             if not found:
                 continue
-            grams, ids, places = (np.concatenate(x) for x in zip(*found, strict=True))
-            order, edges = _split(grams)
-            ranked = ids[order]
-            shared = np.minimum.reduceat(ranked, edges) != np.maximum.reduceat(ranked, edges)
-            known = np.zeros(len(grams), dtype=bool)
-            known[order] = np.repeat(shared, np.diff(np.append(edges, len(grams))))
-            once = order[edges[shared]]
-            for settled, rows, spots in (
-                (True, np.flatnonzero(known), places[known]),
-                (False, np.concatenate([np.flatnonzero(~known), once]), np.concatenate([places[~known], np.full(len(once), -1)])),
-            ):
-                shard = (grams[rows] % np.uint64(shards)).astype(np.int64)
-                inner = (grams[rows] // np.uint64(shards)).astype(np.uint32).view(np.int32)
-                order, edges = _split(shard)
-                for chosen in np.split(order, edges[1:]) if len(order) else []:
-                    values = (inner[chosen], ids[rows[chosen]], spots[chosen])
-                    lists = [pa.array([v], pa.list_(k)) for v, k in zip(values, (pa.int32(), pa.int64(), pa.int64()), strict=True)]
-                    yield pa.RecordBatch.from_arrays([pa.array([shard[chosen[0]]], pa.int32()), pa.array([settled]), *lists], names=["shard", "settled", "grams", "doc_ids", "places"])
-
-    def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            grams, hashes, ids, places = (np.concatenate(x) for x in zip(*found, strict=True))
+            order, edges, first = _equal_fragments(hashes, ids)
+            groups = copies(order, edges, first, ids, places)
+            if groups.num_rows:
+                yield shard_row(-1 - int(ids[0]) % 1_000_000_007, grams[:0], hashes[:0], ids[:0], places[:0], groups)
+            kept = np.sort(order[first])
+            shard = (grams[kept] % np.uint64(shards)).astype(np.int64)
+            inner, edges = _split(shard)
+            for chosen in np.split(inner, edges[1:]):
+                rows = kept[chosen]
+                yield shard_row(int(shard[chosen[0]]), grams[rows] // np.uint64(shards), hashes[rows], ids[rows], places[rows], groups[:0])
+
+    def shard_row(shard: int, grams: np.ndarray, hashes: np.ndarray, ids: np.ndarray, places: np.ndarray, groups: pa.RecordBatch) -> pa.RecordBatch:
+        values = (grams.astype(np.uint32).view(np.int32), hashes.view(np.int64), ids, places)
+        lists = [pa.array([v], pa.list_(k)) for v, k in zip(values, (pa.int32(), *[pa.int64()] * 3), strict=True)]
+        copied = pa.ListArray.from_arrays(pa.array([0, groups.num_rows], pa.int32()), groups.to_struct_array())
+        return pa.RecordBatch.from_arrays([pa.array([shard], pa.int32()), *lists, copied], names=["shard", "grams", "hashes", "doc_ids", "places", "copies"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         now, kept = None, []
         for batch in batches:
-            for at, (shard, settled) in enumerate(zip(batch.column("shard").to_pylist(), batch.column("settled").to_pylist(), strict=True)):
-                grams, ids, places = (batch.column(c)[at].values.to_numpy() for c in ("grams", "doc_ids", "places"))
-                grams = grams.view(np.uint32).astype(np.int64) * shards + shard
-                if settled:
-                    yield pa.RecordBatch.from_arrays([pa.array(grams), pa.array(ids), pa.array(places)], names=["gram", "doc_id", "place"])
+            for at, shard in enumerate(batch.column("shard").to_pylist()):
+                if shard < 0:
+                    yield pa.RecordBatch.from_struct_array(batch.column("copies")[at].values)
                     continue
                 if shard != now and kept:
-                    yield shared_places(kept)
+                    yield from compare(now, kept)
                     kept = []
                 now = shard
-                kept.append((grams, ids, places))
+                kept.append([batch.column(c)[at].values.to_numpy() for c in ("grams", "hashes", "doc_ids", "places")])
         if kept:
-            yield shared_places(kept)
-
-    def shared_places(kept: list) -> pa.RecordBatch:
-        grams, ids, places = (np.concatenate(x) for x in zip(*kept, strict=True))
-        order, edges = _split(grams)
+            yield from compare(now, kept)
+
+    def compare(shard: int, kept: list) -> Iterator[pa.RecordBatch]:
+        grams, hashes, ids, places = (np.concatenate(x) for x in zip(*kept, strict=True))
+        order, edges, first = _equal_fragments(hashes, ids)
+        yield copies(order, edges, first, ids, places)
+        order = order[first]
+        inner, edges = _split(grams[order])
+        order = order[inner]
         ranked = ids[order]
         many = np.minimum.reduceat(ranked, edges) != np.maximum.reduceat(ranked, edges)
-        # A gram settled in some batch is known to repeat, even if only one document names it here.
-        many |= np.minimum.reduceat(places[order], edges) < 0
         chosen = order[np.repeat(many, np.diff(np.append(edges, len(order))))]
-        chosen = chosen[places[chosen] >= 0]
-        return pa.RecordBatch.from_arrays([pa.array(x[chosen]) for x in (grams, ids, places)], names=["gram", "doc_id", "place"])
+        wide = grams[chosen].view(np.uint32).astype(np.int64) * shards + shard
+        none = pa.nulls(len(chosen), pa.list_(pa.int64()))
+        values = [pa.array(x) for x in (wide, places[chosen] >> 6, (places[chosen] & 63) + length - 1, ids[chosen])]
+        yield pa.RecordBatch.from_arrays([*values, none, none], names=names)
 
     texts = docs.where(F.octet_length("text") >= length).where("doc_id is not null")
-    picked = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text").mapInArrow(pick, fields)
-    spread = F.when(F.col("settled"), F.xxhash64("doc_ids")).otherwise(F.col("shard"))
-    return picked.repartition(spread).sortWithinPartitions("shard").mapInArrow(repeated, "gram long, doc_id long, place long")
+    fields = "shard int, grams array<int>, hashes array<long>, doc_ids array<long>, places array<long>, "
+    picked = texts.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    picked = picked.mapInArrow(pick, fields + f"copies array<struct<{_FRAGMENT_GROUPS.replace(' ', ':').replace(',:', ',')}>>")
+    return picked.repartition("shard").sortWithinPartitions("shard").mapInArrow(meet, _FRAGMENT_GROUPS)
 
 
 def suffix_groups(fragments: list[bytes], length: int) -> Iterator[tuple[int, list[tuple[int, int]]]]:
-    """Maximal repeats of at least ``length`` bytes among different fragments.
+    """Maximal repeats of at least ``length`` bytes among fragments.
 
     Yields each repeat's length and all its occurrences as (fragment, start).  Suffixes
     are sorted by prefix doubling; one scan with a stack walks the tree of intervals
@@ -210,82 +256,57 @@ def suffix_groups(fragments: list[bytes], length: int) -> Iterator[tuple[int, li
 def repeat_groups(docs: DataFrame, length: int = 50) -> DataFrame:
     """Groups of places where documents hold the same ``length`` or more bytes.
 
-    Returns ``n_bytes``, ``first_id`` and the arrays ``doc_ids`` and ``starts`` (byte offsets).  A repeat is
-    followed as far as the fragments round one gram reach, so a longer passage appears as
-    overlapping groups.  Every occurrence is listed; those that one batch of documents has
-    in common form groups of their own, and their first document stands for them in the
-    group across batches.  Null ids, null texts and texts below ``length`` have no repeats.
+    Returns ``n_bytes``, ``first_id`` (the smallest document) and the arrays ``doc_ids`` and ``starts`` (byte
+    offsets).  A repeat is followed as far as the fragments round one gram reach, so a
+    longer passage appears as overlapping groups.  Equal fragments form one group; where
+    fragments are equal in part, their first document stands for all its copies.  Null
+    ids, null texts and texts below ``length`` have no repeats.
     """
     with_short_batches(docs.sparkSession)
-    wanted = candidate_fragments(docs, length).withColumn("doc_id", F.col("doc_id").cast(docs.schema["doc_id"].dataType))
-    wanted = wanted.groupBy("doc_id").agg(F.collect_list("gram").alias("grams"), F.collect_list("place").alias("places"))
-    wanted = stored(wanted, "repeated-grams")
+    known = stored(shared_fragments(docs, length), "fragments")
+    kind = docs.schema["doc_id"].dataType
+    mixed = known.where("gram is not null").groupBy(F.col("first_id").cast(kind).alias("doc_id"))
+    mixed = mixed.agg(F.collect_list("gram").alias("grams"), F.collect_list("start").alias("starts"), F.collect_list("n_bytes").alias("sizes"))
     # An outer join, so that removing the repeats can use the same shuffled texts again.
-    texts = docs.select("doc_id", "text").join(wanted, "doc_id", "left")
-    fields = "route long, fragment binary, doc_id long, start long, more_ids array<long>, more_starts array<long>"
+    texts = docs.select("doc_id", "text").join(mixed, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for part in _batches(batches):
-            same: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
-            for doc_id, text, grams, spots in zip(*(part.column(c) for c in ("doc_id", "text", "grams", "places")), strict=True):
-                if not grams.is_valid or not text.is_valid:
-                    continue
-                doc_id, data = doc_id.as_py(), text.as_buffer().to_pybytes()
-                for gram, place in zip(grams.values.to_pylist(), spots.values.to_pylist(), strict=True):
-                    start = place >> 6
-                    same.setdefault((gram, data[start : start + (place & 63) + length - 1]), []).append((doc_id, start))
+        for batch in batches:
             rows = []
-            for (gram, fragment), found in same.items():
-                first = min(found)
-                rows.append((gram, fragment, *first, None, None))
-                if len(found) > 1:
-                    rows.append((hash(first) ^ gram, None, first[0], len(fragment), *zip(*found, strict=True)))
-            for at in range(0, len(rows), 20_000):
-                columns = zip(*rows[at : at + 20_000], strict=True)
-                kinds = (pa.int64(), pa.binary(), pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-                yield pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=["route", "fragment", "doc_id", "start", "more_ids", "more_starts"])
+            for doc_id, text, *lists in zip(*(batch.column(c) for c in ("doc_id", "text", "grams", "starts", "sizes")), strict=True):
+                if lists[0].is_valid and text.is_valid:
+                    data, doc_id = text.as_buffer().to_pybytes(), doc_id.as_py()
+                    rows.extend((gram, data[start : start + size], doc_id, start) for gram, start, size in zip(*(x.values.to_pylist() for x in lists), strict=True))
+            for at in range(0, len(rows), 50_000):
+                some = rows[at : at + 50_000]
+                columns = [pa.array([row[i] for row in some], k) for i, k in enumerate((pa.int64(), pa.binary(), pa.int64(), pa.int64()))]
+                yield pa.RecordBatch.from_arrays(columns, names=["gram", "fragment", "doc_id", "start"])
 
     def group(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        kept: dict[tuple[int, bytes], list[tuple[int, int]]] = {}
+        kept: list[tuple[bytes, int, int]] = []
         now = None
         for batch in batches:
-            out = []
-            for route, fragment, doc_id, start, ids, starts in zip(*(c.to_pylist() for c in batch.columns), strict=True):
-                if fragment is None:
-                    out.append((start, doc_id, ids, starts))
-                    continue
-                if route != now and len(kept) >= FRAGMENTS:
-                    out.extend(groups(kept))
-                    kept = {}
-                now = route
-                kept.setdefault((route, fragment), []).append((doc_id, start))
-            yield result(out)
-        yield result(groups(kept))
-
-    def groups(kept: dict) -> list[tuple]:
+            for gram, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if gram != now and len(kept) >= FRAGMENTS:
+                    yield groups(kept)
+                    kept = []
+                now = gram
+                kept.append(row)
+        if kept:
+            yield groups(kept)
+
+    def groups(kept: list) -> pa.RecordBatch:
         out = []
-        for (_, fragment), found in kept.items():
-            if len(found) > 1:
-                ids, starts = zip(*found, strict=True)
-                out.append((len(fragment), min(ids), ids, starts))
-        routes: dict[int, int] = {}
-        for route, _ in kept:
-            routes[route] = routes.get(route, 0) + 1
-        mixed = [(fragment, found) for (route, fragment), found in kept.items() if routes[route] > 1]
-        if mixed:
-            for size, members in suffix_groups([fragment for fragment, _ in mixed], length):
-                spots = [(doc_id, start + inner) for number, inner in members for doc_id, start in mixed[number][1]]
-                ids, starts = zip(*spots, strict=True)
-                out.append((size, min(ids), ids, starts))
-        return [g for g in out if min(g[2]) != max(g[2])]
-
-    def result(out: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*out, strict=True) if out else [[]] * 4
+        for size, members in suffix_groups([fragment for fragment, _, _ in kept], length):
+            ids = [kept[number][1] for number, _ in members]
+            if min(ids) != max(ids):
+                out.append((size, min(ids), ids, [kept[number][2] + inner for number, inner in members]))
         kinds = (pa.int64(), pa.int64(), pa.list_(pa.int64()), pa.list_(pa.int64()))
-        return pa.RecordBatch.from_arrays([pa.array(list(c), k) for c, k in zip(columns, kinds, strict=True)], names=["n_bytes", "first_id", "doc_ids", "starts"])
+        return pa.RecordBatch.from_arrays([pa.array([row[i] for row in out], k) for i, k in enumerate(kinds)], names=["n_bytes", "first_id", "doc_ids", "starts"])
 
-    fragments = texts.mapInArrow(cut, fields).repartition("route").sortWithinPartitions("route")
-    return fragments.mapInArrow(group, "n_bytes long, first_id long, doc_ids array<long>, starts array<long>")
+    fragments = texts.mapInArrow(cut, "gram long, fragment binary, doc_id long, start long")
+    parts = fragments.repartition("gram").sortWithinPartitions("gram").mapInArrow(group, "n_bytes long, first_id long, doc_ids array<long>, starts array<long>")
+    return known.where("gram is null").select("n_bytes", "first_id", "doc_ids", "starts").union(parts)
 
 
 def without_repeats(docs: DataFrame, length: int = 50, whole_rows: bool = False) -> DataFrame:
