@@ -29,7 +29,7 @@ RUN = 60
 
 #: Text examined at once, in bytes, and fragments whose suffixes are sorted together.
 BATCH_BYTES = 8 << 20
-FRAGMENTS = 15_000
+FRAGMENTS = 4_000
 
 
 def _mix(values: np.ndarray) -> np.ndarray:
@@ -116,7 +116,7 @@ def shared_fragments(docs: DataFrame, length: int) -> DataFrame:
     grouped there, and only their first document is sent on, so a passage in a third of
     all documents reaches no task more often than there are batches.
     """
-    shards = 2 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    shards = 6 * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     names = ["gram", "start", "n_bytes", "first_id", "doc_ids", "starts"]
 
     def copies(order: np.ndarray, edges: np.ndarray, first: np.ndarray, ids: np.ndarray, places: np.ndarray) -> pa.RecordBatch:
