@@ -31,6 +31,12 @@ def tokenizer_path(path: str | None = None) -> str:
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
 
 
+#: Byte-level vocabularies write printable bytes as themselves and the others as the
+#: characters from 256 on.
+_PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
+_BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+
+
 class WordEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, remembering each word's ids.
 
@@ -44,10 +50,15 @@ class WordEncoder(dict):
         super().__init__()
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
+        self._model = self._tokenizer.model
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > 2 and word[-1] in ",." and word[-2].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
+        elif word[word[0] == " " :].isalpha():
+            # One pre-token, so the model can have it without further splitting.
+            named = word.encode().decode("latin-1").translate(_BYTE_NAMES)
+            ids = np.array([t.id for t in self._model.tokenize(named)], dtype="<u4").tobytes()
         else:
             ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         if len(self) >= CACHED_WORDS:
@@ -57,6 +68,8 @@ class WordEncoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
+        if not text:
+            return b""
         words = _WORD_START.sub("\0 ", text).split("\0") if "\0" not in text else [text]
         return b"".join(map(self.__getitem__, words))
 
