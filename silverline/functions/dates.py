@@ -15,7 +15,7 @@ from pyspark.sql import types as T
 # The default written into missing date fields; its parts are (0, 1, 1).
 DATE_SENTINEL = "0000-01-01"
 
-DATE_TEXT_PATTERN = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?$"
+DATE_TEXT_PATTERN = r"(?s)^([0-9]{4})-([0-9]{1,2})-([0-9]{1,2})([T ].*)?\z"
 
 
 def date_sentinel() -> Column:

@@ -11,8 +11,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)$"
-INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+$"
+DECIMAL_TEXT_PATTERN = r"^[+-]?([0-9]+([.][0-9]*)?|[.][0-9]+)\z"
+INTEGER_TEXT_PATTERN = r"^[+-]?[0-9]+\z"
 
 
 def decimal_text_to_long(c: Column) -> Column:

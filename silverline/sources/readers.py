@@ -65,16 +65,16 @@ def stream_table(
 ) -> DataFrame:
     """Read a raw table as a stream of arriving files.
 
-    The raw folder is watched for files named ``<table>*.<ext>`` (``tasks.parquet``,
-    ``tasks-0002.parquet``, ...); each new file is processed once, and progress is
-    recorded by the query's checkpoint.
+    The raw folder is watched for ``<table>.<ext>``, a file or a folder of part files, and
+    for numbered arrivals beside it (``tasks-0002.parquet``, ...); each new file is processed
+    once, and progress is recorded by the query's checkpoint.
     """
+    path = f"{raw_dir.rstrip('/')}/{table}{{,-[0-9]*}}.{extension}"
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    reader = reader.option("pathGlobFilter", f"{table}*.{extension}")
     if extension == "csv":
-        return reader.options(header=True, multiLine=True, escape='"').csv(raw_dir)
+        return reader.options(header=True, multiLine=True, escape='"').csv(path)
     if extension == "json":
-        return reader.option("multiLine", True).json(raw_dir)
-    return reader.parquet(raw_dir)
+        return reader.option("multiLine", True).json(path)
+    return reader.parquet(path)

@@ -10,6 +10,7 @@ restarted query neither loses nor repeats rows.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from silverline.plans.silver import clean_table
@@ -19,6 +20,9 @@ from silverline.sources.readers import stream_table
 from silverline.sources.writers import read_written
 
 
+DEFAULT_DATE_WRITERS = 16
+
+
 def start_silver_stream(
     spark: SparkSession,
     raw_dir: str,
@@ -27,14 +31,20 @@ def start_silver_stream(
     checkpoint: str,
     available_now: bool = False,
     processing_time: str = "1 minute",
+    max_files_per_trigger: int | None = None,
 ) -> StreamingQuery:
-    """Start the streaming silver job for ``table``; returns the running query."""
+    """Start the streaming silver job for ``table``; returns the running query.
+
+    ``max_files_per_trigger`` bounds the files, and so the rows, of one micro-batch."""
     spec = SPECS[table]
-    cleaned = clean_table(stream_table(spark, raw_dir, table, spec.schema), spec)
+    cleaned = clean_table(stream_table(spark, raw_dir, table, spec.schema, max_files_per_trigger=max_files_per_trigger), spec)
     # Spread each micro-batch over the partition folders so date folders are
     # written in parallel, one writer per folder, instead of every input split
-    # writing a file into every folder it touches.
-    cleaned = cleaned.hint("rebalance", *spec.partition_columns)
+    # writing a file into every folder it touches.  Rows without a date all have the
+    # default one, in year 0, so that folder gets several writers.
+    year = next(c for c in spec.partition_columns if "year" in c)
+    writer_number = F.when(F.col(year).cast("int") == 0, F.pmod(F.hash("id"), F.lit(DEFAULT_DATE_WRITERS))).otherwise(0)
+    cleaned = cleaned.repartition(*spec.partition_columns, writer_number)
     writer = (
         cleaned.writeStream.format("parquet")
         .outputMode("append")
