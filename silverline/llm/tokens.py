@@ -55,7 +55,7 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if len(word) > 2 and word[-1] in ",." and word[-2].isalpha():
             ids = self[word[:-1]] + self[word[-1]]
-        elif word[word[0] == " " :].isalpha():
+        elif word[word[:1] == " " :].isalpha():
             # One pre-token, so the model can have it without further splitting.
             named = word.encode().decode("latin-1").translate(_BYTE_NAMES)
             ids = np.array([t.id for t in self._model.tokenize(named)], dtype="<u4").tobytes()

@@ -14,6 +14,7 @@ TEXTS = [
     "Élan ünd 12 3½ naïve—dash 日本 語 a_b <|endoftext|> </s>",
     "",
     " ",
+    " leading space",
     None,
     "long " * 5000,
 ]
