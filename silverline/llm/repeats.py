@@ -28,7 +28,7 @@ GRAM = 24
 RUN = 60
 
 #: Text examined at once, in bytes, and fragments whose suffixes are sorted together.
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 4 << 20
 FRAGMENTS = 4_000
 
 

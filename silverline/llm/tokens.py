@@ -18,8 +18,10 @@ from silverline.llm.shared import with_short_batches
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
 
-#: Words kept per Python worker; the cache starts anew when it is full.
-CACHED_WORDS = 800_000
+#: Words kept per Python worker.  Most words beyond the frequent ones occur once, so later
+#: ones are not kept; after this many times as many misses the cache starts anew.
+CACHED_WORDS = 250_000
+MISSES = 20
 
 #: A space before a visible character always starts a new pre-token, so texts can be
 #: cut there and the parts encoded on their own.
@@ -51,6 +53,7 @@ class WordEncoder(dict):
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
         self._model = self._tokenizer.model
+        self._missed = 0
 
     def __missing__(self, word: str) -> bytes:
         if len(word) > 2 and word[-1] in ",." and word[-2].isalpha():
@@ -61,9 +64,11 @@ class WordEncoder(dict):
             ids = np.array([t.id for t in self._model.tokenize(named)], dtype="<u4").tobytes()
         else:
             ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(self) >= CACHED_WORDS:
+        self._missed += 1
+        if self._missed > MISSES * CACHED_WORDS:
             self.clear()
-        if len(word) < 100:
+            self._missed = 0
+        if len(word) < 100 and len(self) < CACHED_WORDS:
             self[word] = ids
         return ids
 
