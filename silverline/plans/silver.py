@@ -13,6 +13,8 @@ one narrow stage; the only shuffle is the rebalance before the partitioned write
 from __future__ import annotations
 
 import datetime as _dt
+from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -32,6 +34,11 @@ from silverline.sources.readers import read_table
 from silverline.sources.writers import read_written, write_partitioned
 
 
+# Table name -> file format of its export: "csv", "json" (whole-file documents), "jsonl"
+# (a document per line) or "parquet".  Tables without an entry are Parquet.
+Formats = Mapping[str, str]
+
+
 def fix_types(df: DataFrame, spec: TableSpec) -> DataFrame:
     """Apply the spec's casts and text-to-number parsing (before any cleaning)."""
     return parse_text_columns(cast_present_columns(df, spec.casts), spec.text_numbers)
@@ -53,14 +60,20 @@ def clean_table(df: DataFrame, spec: TableSpec, as_of: _dt.datetime | None = Non
     return out.select(*spec.silver_schema().fieldNames())
 
 
-def read_raw(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
-    spec = SPECS[table]
-    return read_table(spark, raw_dir, table, spec.schema)
+def read_raw(spark: SparkSession, raw_dir: str, table: str, formats: Formats | None = None) -> DataFrame:
+    """One raw table with its declared schema, in the file format named for it."""
+    return read_table(spark, raw_dir, table, SPECS[table].schema, (formats or {}).get(table, "parquet"))
 
 
-def silver_frame(spark: SparkSession, raw_dir: str, table: str, as_of: _dt.datetime | None = None) -> DataFrame:
+def silver_frame(
+    spark: SparkSession,
+    raw_dir: str,
+    table: str,
+    as_of: _dt.datetime | None = None,
+    formats: Formats | None = None,
+) -> DataFrame:
     """Cleaned rows of one raw table, not written anywhere."""
-    return clean_table(read_raw(spark, raw_dir, table), SPECS[table], as_of)
+    return clean_table(read_raw(spark, raw_dir, table, formats), SPECS[table], as_of)
 
 
 def run_silver_job(
@@ -69,10 +82,11 @@ def run_silver_job(
     table: str,
     out_path: str,
     as_of: _dt.datetime | None = None,
+    formats: Formats | None = None,
 ) -> DataFrame:
     """Clean one raw table, overwrite ``out_path`` with it and return the written rows."""
     spec = SPECS[table]
-    write_partitioned(silver_frame(spark, raw_dir, table, as_of), out_path, spec.partition_columns)
+    write_partitioned(silver_frame(spark, raw_dir, table, as_of, formats), out_path, spec.partition_columns)
     return read_written(spark, out_path, spec.silver_schema())
 
 
@@ -82,9 +96,24 @@ def write_silver_layer(
     out_dir: str,
     tables: tuple[str, ...] | None = None,
     as_of: _dt.datetime | None = None,
+    formats: Formats | None = None,
 ) -> dict[str, DataFrame]:
     """Run several silver jobs into ``out_dir/<table>``; returns the written tables."""
-    return {t: run_silver_job(spark, raw_dir, t, f"{out_dir}/{t}", as_of) for t in (tables or tuple(SPECS))}
+    return {t: run_silver_job(spark, raw_dir, t, f"{out_dir}/{t}", as_of, formats) for t in (tables or tuple(SPECS))}
+
+
+def write_silver_tables(frames: Mapping[str, DataFrame], out_dir: str) -> None:
+    """Overwrite ``out_dir/<table>`` with each frame, in the layout of the silver tables.
+
+    The writes run as concurrent Spark jobs, so small tables use slots that large ones
+    leave idle."""
+    with ThreadPoolExecutor(max_workers=len(frames), thread_name_prefix="silver") as pool:
+        writes = [
+            pool.submit(write_partitioned, df, f"{out_dir}/{table}", SPECS[table].partition_columns)
+            for table, df in frames.items()
+        ]
+        for write in writes:
+            write.result()
 
 
 def _job(table: str):

@@ -10,8 +10,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
-SUPPORTED_EXTENSIONS = (".csv", ".json", ".parquet")
-
 
 def table_path(raw_dir: str, table: str, extension: str = "parquet") -> str:
     """Path of a raw table inside a raw folder."""
@@ -24,12 +22,12 @@ def read_by_extension(
     schema: T.StructType | None = None,
     json_multiline: bool = True,
 ) -> DataFrame:
-    """Read CSV, JSON or Parquet chosen by the (case-sensitive) path suffix.
+    """Read CSV, JSON, JSON lines or Parquet chosen by the (case-sensitive) path suffix.
 
     CSV: header row, quoted fields may hold newlines and doubled quotes; without a
     schema every column is text.  JSON: whole-file documents by default (set
-    ``json_multiline=False`` for line-delimited files, which split across tasks);
-    without a schema the types are inferred.  Parquet: the footer schema, or the
+    ``json_multiline=False``, or name the path ``.jsonl``, for line-delimited files, which
+    split across tasks); without a schema the types are inferred.  Parquet: the footer schema, or the
     given one.  Any other suffix raises ``ValueError``.
     """
     reader = spark.read
@@ -37,8 +35,9 @@ def read_by_extension(
         reader = reader.schema(schema)
     if path.endswith(".csv"):
         return reader.options(header=True, multiLine=True, escape='"', mode="PERMISSIVE").csv(path)
-    if path.endswith(".json"):
-        return reader.options(multiLine=json_multiline, mode="PERMISSIVE").json(path)
+    if path.endswith((".json", ".jsonl")):
+        whole = json_multiline and path.endswith(".json")
+        return reader.options(multiLine=whole, mode="PERMISSIVE").json(path)
     if path.endswith(".parquet"):
         return reader.parquet(path)
     raise ValueError(f"Unsupported file format: {path}")

@@ -4,19 +4,23 @@ from __future__ import annotations
 
 import datetime as dt
 import math
+import os
 
 import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-RAW_TABLES = ("departments", "employees", "accounts", "projects", "tasks", "salary_history")
+RAW_TABLES = ("departments", "employees", "accounts", "projects", "tasks", "salary_history", "task_arrivals")
 
 
 def duckdb_rows(raw_dir: str, sql: str, columns: list[str]) -> list[tuple]:
     con = duckdb.connect()
     for t in RAW_TABLES:
-        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{raw_dir}/{t}.parquet')")
+        path = f"{raw_dir}/{t}.parquet"
+        if os.path.exists(path):
+            files = f"{path}/*.parquet" if os.path.isdir(path) else path
+            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{files}')")
     table = con.sql(sql).to_arrow_table()
     cols = []
     for name in columns:
