@@ -2,8 +2,8 @@
 
 Each raw table is one streaming query holding a single running aggregate (row count
 plus one missing count per column) in its checkpointed state.  After every
-micro-batch the table's graded rows overwrite its own partition of the published
-report, so the report is always complete and a replayed batch rewrites the same
+micro-batch the table's graded rows are published as a new version of its part of the
+report, so readers always find whole tables and a replayed batch publishes the same
 rows instead of counting twice.
 """
 
@@ -18,20 +18,19 @@ from silverline.operators.profile import REPORT_SCHEMA, grade
 from silverline.plans.specs import RAW_TABLES, SPECS
 from silverline.sources.locations import new_run_dir
 from silverline.sources.readers import stream_table
-from silverline.sources.writers import read_written
+from silverline.sources.writers import publish, read_published
 
 
 def _publisher(report_path: str, datasource: str, names: list[str]):
-    def publish(batch: DataFrame, epoch_id: int) -> None:
+    def publish_report(batch: DataFrame, epoch_id: int) -> None:
         rows = [
             F.struct(F.lit(n).alias("column"), F.col(f"__m{i}").alias("null_count"), F.col("__rows").alias("count"))
             for i, n in enumerate(names)
         ]
         long = batch.select(F.lit(datasource).alias("datasource"), F.inline(F.array(*rows)))
-        graded = grade(long).drop("datasource")
-        graded.coalesce(1).write.mode("overwrite").parquet(f"{report_path}/datasource={datasource}")
+        publish(grade(long).coalesce(1), report_path, part=datasource)
 
-    return publish
+    return publish_report
 
 
 def start_quality_stream(
@@ -61,7 +60,7 @@ def start_quality_stream(
 
 def read_report(spark: SparkSession, report_path: str) -> DataFrame:
     """The published report (every table's latest running counts)."""
-    return read_written(spark, report_path, REPORT_SCHEMA)
+    return read_published(spark, report_path, REPORT_SCHEMA)
 
 
 def quality_report_stream(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -7,6 +7,7 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from silverline.plans.quality import quality_report_frame
@@ -15,7 +16,7 @@ from silverline.streaming.mart_stream import start_mart_stream
 from silverline.streaming.quality_stream import read_report, start_quality_stream
 from silverline.streaming.silver_stream import start_silver_stream
 from silverline.operators.marts import MART_SCHEMA, department_mart
-from silverline.sources.writers import read_written
+from silverline.sources.writers import publish, read_published, read_written
 from silverline.plans.specs import SPECS
 
 STAMPS = ("received_at", "gold_processed_at")
@@ -74,6 +75,19 @@ def test_incremental_mart_equals_batch_mart(spark, sf001):
     for i, (path, part) in enumerate(arrivals):
         pq.write_table(part, path)
         start_mart_stream(spark, raw, departments, f"{out}/mart", f"{out}/_ck", available_now=True).awaitTermination()
-    streamed = read_written(spark, f"{out}/mart", MART_SCHEMA)
+    streamed = read_published(spark, f"{out}/mart", MART_SCHEMA)
     batch = department_mart(silver_frame(spark, sf001, "employees"), departments)
     assert _rows(streamed) == _rows(batch)
+
+
+def test_failed_publish_leaves_the_published_version(spark):
+    path = tempfile.mkdtemp(prefix="run-", dir="/tmp")
+    for n in (3, 4):
+        publish(spark.range(n), path)
+    schema = spark.range(1).schema
+    before = read_published(spark, path, schema)
+    with pytest.raises(Exception, match="broken"):
+        publish(spark.range(5).withColumn("id", F.when(F.col("id") < 4, F.col("id")).otherwise(F.raise_error(F.lit("broken")))), path)
+    assert read_published(spark, path, schema).count() == 4
+    publish(spark.range(6), path)
+    assert (before.count(), read_published(spark, path, schema).count()) == (4, 6)
