@@ -37,6 +37,7 @@ def tokenizer_path(path: str | None = None) -> str:
 #: characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
 _BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_SPACE_NAME = chr(_BYTE_NAMES[ord(" ")])
 
 
 class WordEncoder(dict):
@@ -60,8 +61,11 @@ class WordEncoder(dict):
             ids = self[word[:-1]] + self[word[-1]]
         elif word[word[:1] == " " :].isalpha():
             # One pre-token, so the model can have it without further splitting.
-            named = word.encode().decode("latin-1").translate(_BYTE_NAMES)
-            ids = np.array([t.id for t in self._model.tokenize(named)], dtype="<u4").tobytes()
+            if word.isascii():
+                named = word.replace(" ", _SPACE_NAME)
+            else:
+                named = word.encode().decode("latin-1").translate(_BYTE_NAMES)
+            ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(named)])
         else:
             ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
         self._missed += 1
