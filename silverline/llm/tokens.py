@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import json
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterable, Iterator
 
@@ -27,6 +29,9 @@ MISSES = 20
 #: cut there and the parts encoded on their own.
 _WORD_START = re.compile(r" (?=[!-~À-ɏ])")
 
+#: Texts without such a space can be cut at every space.
+_LOOSE_SPACE = re.compile(r" (?![!-~À-ɏ])")
+
 
 def tokenizer_path(path: str | None = None) -> str:
     """The given tokenizer file, or the default one in the folder TOKENIZER_DIR names."""
@@ -40,6 +45,25 @@ _BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not i
 _SPACE_NAME = chr(_BYTE_NAMES[ord(" ")])
 
 
+def _uncached_model(path: str):
+    """The BPE model of a tokenizer file without its own word cache.
+
+    Only words that ``WordEncoder`` does not know reach the model.  They rarely come twice, and
+    keeping them there takes longer than encoding them.
+    """
+    from tokenizers.models import BPE
+
+    with open(path, encoding="utf-8") as file:
+        model = json.load(file)["model"]
+    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
+    options = {k: v for k, v in model.items() if k not in ("type", "vocab", "merges") and v is not None}
+    return BPE(model["vocab"], merges, cache_capacity=0, **options)
+
+
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class WordEncoder(dict):
     """Encodes texts with a byte-level BPE tokenizer, remembering each word's ids.
 
@@ -51,23 +75,27 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
+        self._model = _uncached_model(path)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._model = self._tokenizer.model
+        self._tokenizer.model = self._model
         self._missed = 0
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 2 and word[-1] in ",." and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
-        elif word[word[:1] == " " :].isalpha():
+        if word[word[:1] == " " :].isalpha():
             # One pre-token, so the model can have it without further splitting.
             if word.isascii():
                 named = word.replace(" ", _SPACE_NAME)
             else:
                 named = word.encode().decode("latin-1").translate(_BYTE_NAMES)
-            ids = b"".join([t.id.to_bytes(4, "little") for t in self._model.tokenize(named)])
+            ids = _packed([t.id for t in self._model.tokenize(named)])
+        elif len(word) > 2 and word[-1] in ",." and word[-2].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]
+        elif len(word) < 100 and (parts := word.partition("\n"))[2][:1].isalpha() and not parts[0][-1:].isspace():
+            # A single line break between visible characters is a pre-token of its own.
+            ids = b"".join(map(self.__getitem__, parts))
         else:
-            ids = np.array(self._tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
+            ids = _packed(self._tokenizer.encode(word, add_special_tokens=False).ids)
         self._missed += 1
         if self._missed > MISSES * CACHED_WORDS:
             self.clear()
@@ -79,8 +107,10 @@ class WordEncoder(dict):
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
-        words = _WORD_START.sub("\0 ", text).split("\0") if "\0" not in text else [text]
-        return b"".join(map(self.__getitem__, words))
+        if "\0" in text:
+            return self[text]
+        marked = _WORD_START.sub("\0 ", text) if _LOOSE_SPACE.search(text) else text.replace(" ", "\0 ")
+        return b"".join(map(self.__getitem__, marked.split("\0")))
 
 
 _encoders: dict[str, WordEncoder] = {}

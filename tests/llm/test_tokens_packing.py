@@ -1,5 +1,6 @@
 """Token files, word-cached encoding and packing on small made-up texts."""
 
+import random
 import zlib
 
 import numpy as np
@@ -74,3 +75,15 @@ def test_exchange_empties_a_bin_that_best_fit_leaves():
     packed = packing.exchange([list(b) for b in bins], lengths, 10)
     assert len(packed) == 3
     assert sorted(i for b in packed for i in b) == list(range(6))
+
+
+def test_words_encode_like_whole_texts():
+    tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
+    tokenizer.encode_special_tokens = True
+    parts = ["\n", "\n\n", " ", "  ", "\t", "\r", "\0", "\x1c", "\x85", "\xa0", "a", "the", "É", "漢", "²", ".", ",", "'s", "1", "<|endoftext|>"]
+    pick = random.Random(7)
+    texts = ["".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(5000)] + ["line\n" * 5000 + "end"]
+    encoder = tokens.encoder(tokens.tokenizer_path())
+    for text in texts:
+        ids = tokenizer.encode(text, add_special_tokens=False).ids
+        assert np.frombuffer(encoder.encode(text), dtype="<u4").tolist() == ids, repr(text[:50])
