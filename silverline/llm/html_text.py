@@ -14,8 +14,10 @@ from pyspark.sql import types as T
 from silverline.llm.shared import with_short_batches
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-HIDDEN = {"head", "script", "style", "template", "noscript", "datalist", "iframe", "object", "svg", "math", "audio", "video", "canvas"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "svg", "math", "audio", "video", "canvas"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "fieldset"}
+#: Start tags that leave an open head open; any other one begins the body.
+HEAD_CONTENT = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 BLOCKS = PARAGRAPHS | {
     "address", "article", "aside", "body", "caption", "dd", "details", "dialog", "div", "dt", "figcaption", "footer",
     "form", "header", "hr", "html", "legend", "li", "main", "menu", "nav", "option", "section", "summary", "tr",
@@ -99,6 +101,8 @@ class PageText(HTMLParser):
         self.lists: list[int | None] = []
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        if tag not in HEAD_CONTENT:
+            self._leave_head()
         if tag in BLOCKS and tag != "html" and tag != "body":
             self._close({"p"}, {"td", "th", "caption", "li", "table", "button"})
         if tag in IMPLIED_ENDS:
@@ -141,6 +145,11 @@ class PageText(HTMLParser):
             self.handle_starttag("p", [])
         self._close({tag}, {"table"} if tag not in ("table", "body", "html") else set(), inner=True)
 
+    def _leave_head(self) -> None:
+        """End a head whose end tag was left out, unless one of its elements is still open."""
+        if self.open and self.open[-1][0] == "head":
+            self.open.pop()
+
     def _close(self, tags: set[str], within: set[str], inner: bool = False) -> None:
         """Close the innermost open element of ``tags``, and all inside it, but none beyond ``within``."""
         for at in range(len(self.open) - 1, -1, -1):
@@ -183,6 +192,8 @@ class PageText(HTMLParser):
                 self.texts[-1].end_line()
 
     def handle_data(self, data: str) -> None:
+        if data.strip(" \t\n\r\f"):
+            self._leave_head()
         if self.open and self.open[-1][1]:
             return
         if any(tag == "pre" for tag, _, _ in self.open[-20:]):

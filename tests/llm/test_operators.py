@@ -108,6 +108,11 @@ def test_visible_text_keeps_layout():
     assert html_text.visible_text(None) == html_text.visible_text("") == ""
 
 
+def test_body_begins_without_tags():
+    for page in ("<html><head><title>t</title><p>Text", "<head><meta charset=utf-8>\n<style>p {}</style> Text", "<title>t</title><p>Text", "<head><head><title>t</title></head><body>Text"):
+        assert html_text.visible_text(page) == "Text"
+
+
 def test_damage_is_located(spark):
     rows = [("a", i * 400_000, bytes([i % 250]) * 9) for i in range(60)] + [("b", 0, None)]
     other = [(a, o, b"damaged" if i == 7 else r) for i, (a, o, r) in enumerate(rows) if i != 30] + [("b", 5, b"new")]
