@@ -14,8 +14,12 @@ from pyspark.sql import types as T
 from silverline.llm.shared import with_short_batches
 
 VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "meta", "param", "source", "track", "wbr"}
-HIDDEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "svg", "math", "audio", "video", "canvas"}
+HIDDEN = {"head", "title", "script", "style", "template", "noscript", "datalist", "iframe", "object", "audio", "video", "canvas"}
 PARAGRAPHS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "ul", "ol", "dl", "table", "blockquote", "pre", "figure", "fieldset"}
+#: Parts of formulas and drawings that are not shown where they stand.
+UNDRAWN = {
+    "annotation", "annotation-xml", "mphantom", "title", "desc", "metadata", "defs", "symbol", "clippath", "mask", "marker", "pattern",
+}
 #: Start tags that leave an open head open; any other one begins the body.
 HEAD_CONTENT = {"base", "basefont", "bgsound", "link", "meta", "noframes", "noscript", "script", "style", "template", "title"}
 BLOCKS = PARAGRAPHS | {
@@ -111,6 +115,7 @@ class PageText(HTMLParser):
             self._close({"head"}, set())
         given = dict(attrs)
         hidden = bool(self.open and self.open[-1][1]) or tag in HIDDEN or "hidden" in given or bool(_UNSEEN_STYLE.search(given.get("style") or ""))
+        hidden = hidden or (tag in UNDRAWN and self._inside("svg", "math"))
         if tag in VOID:
             if not hidden and tag in ("br", "hr"):
                 self.texts[-1].end_line(always=tag == "br")
@@ -126,7 +131,7 @@ class PageText(HTMLParser):
                 own = Lines()
             elif tag in PARAGRAPHS and not (tag in ("ul", "ol") and self.lists):
                 self.texts[-1].end_paragraph()
-            elif tag in BLOCKS:
+            elif tag in BLOCKS or (tag == "text" and self._inside("svg")):
                 self.texts[-1].end_line()
             if tag == "table":
                 self.tables.append(Table())
@@ -145,6 +150,9 @@ class PageText(HTMLParser):
             self.handle_starttag("p", [])
         self._close({tag}, {"table"} if tag not in ("table", "body", "html") else set(), inner=True)
 
+    def _inside(self, *tags: str) -> bool:
+        return any(tag in tags for tag, _, _ in self.open)
+
     def _leave_head(self) -> None:
         """End a head whose end tag was left out, unless one of its elements is still open."""
         if self.open and self.open[-1][0] == "head":
@@ -188,7 +196,7 @@ class PageText(HTMLParser):
                 self.lists.pop()
             if tag in PARAGRAPHS and not (tag in ("ul", "ol") and self.lists):
                 self.texts[-1].end_paragraph()
-            elif tag in BLOCKS:
+            elif tag in BLOCKS or (tag == "text" and self._inside("svg")):
                 self.texts[-1].end_line()
 
     def handle_data(self, data: str) -> None:

@@ -113,6 +113,12 @@ def test_body_begins_without_tags():
         assert html_text.visible_text(page) == "Text"
 
 
+def test_formulas_and_chart_labels_are_text():
+    formula = "<p>If <math><semantics><mrow><mi>x</mi><mo>=</mo><mn>1</mn></mrow><annotation>x=1 source</annotation></semantics></math> holds"
+    chart = "<svg><title>no</title><desc>no</desc><defs><text>no</text></defs><path d='M0'/><text>Jan</text><text>Feb <tspan>2</tspan></text></svg><p>end"
+    assert html_text.visible_text(formula + chart) == "If x=1 holds\nJan\nFeb 2\n\nend"
+
+
 def test_damage_is_located(spark):
     rows = [("a", i * 400_000, bytes([i % 250]) * 9) for i in range(60)] + [("b", 0, None)]
     other = [(a, o, b"damaged" if i == 7 else r) for i, (a, o, r) in enumerate(rows) if i != 30] + [("b", 5, b"new")]
