@@ -41,9 +41,10 @@ def branches(nodes: DataFrame, best: int = 1) -> DataFrame:
     with ``leaf_id``, ``branch_rank`` and ``place`` (from the root).  Self-joins double the distance that
     pointers to ancestors span, so a tree of depth d needs about log2(d) of them.  A null
     score counts as 0 and ties go to the smaller leaf; a node whose parent is missing is a
-    root.  ``ValueError`` if replies run in a circle.
+    root.  Nodes with a null ``tree_id`` form one tree.  ``ValueError`` if replies run in a circle.
     """
-    nodes = stored(nodes.select("tree_id", "node_id", "parent_id", "role", "text", "score"), "replies")
+    # Joins never match a null, but they do match structs that hold one.
+    nodes = stored(nodes.select(F.struct("tree_id").alias("tree_id"), "node_id", "parent_id", "role", "text", "score"), "replies")
     known = nodes.select("tree_id", F.col("node_id").alias("up")).distinct()
     pointers = nodes.where("parent_id is not null").select("tree_id", "node_id", F.col("parent_id").alias("up")).join(known, ["tree_id", "up"], "left_semi")
     levels = [stored(pointers.select("tree_id", "node_id", "up"), "replies")]
@@ -70,7 +71,8 @@ def branches(nodes: DataFrame, best: int = 1) -> DataFrame:
     rank = F.row_number().over(Window.partitionBy("tree_id").orderBy(F.desc("mean"), "leaf_id"))
     chosen = scored.withColumn("branch_rank", rank).where(F.col("branch_rank") <= best)
     rows = paths.join(chosen, ["tree_id", "leaf_id"]).withColumn("place", F.col("top") - F.col("height"))
-    return rows.drop("top", "height", "mean").join(nodes, ["tree_id", "node_id"])
+    rows = rows.drop("top", "height", "mean").join(nodes, ["tree_id", "node_id"])
+    return rows.withColumn("tree_id", F.col("tree_id.tree_id"))
 
 
 def format_conversations(nodes: DataFrame, best: int = 1, learned_role: str = "assistant") -> DataFrame:

@@ -102,6 +102,14 @@ def test_best_branch_of_a_reply_tree(spark):
     ]
 
 
+def test_conversation_without_id_is_formatted(spark):
+    # Turns made up for the test.
+    turns = [(None, 0, "user", "hello"), (None, 1, "assistant", "hi"), (7, 0, "user", "bye")]
+    chains = chat.reply_chains(spark.createDataFrame(turns, "conv_id long, turn int, role string, text string"))
+    found = {r.tree_id: r.formatted for r in chat.format_conversations(chains).collect()}
+    assert found == {None: "<s>user\nhello</s><s>assistant\nhi</s>", 7: "<s>user\nbye</s>"}
+
+
 def test_visible_text_keeps_layout():
     page = "<head><title>t</title></head><p>One <b>two</b><p>three<ul><li>a<li>b</ul><ol start=3><li>c</ol><div hidden>no</div><table><tr><th>x<th>long<tr><td>wide cell<td>y</table><script>no</script>end"
     assert html_text.visible_text(page) == "One two\n\nthree\n\n- a\n- b\n\n3. c\n\nx          long\nwide cell  y\n\nend"
