@@ -20,24 +20,37 @@ def known_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFra
 
 
 def one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-copies."""
-    groups = simhash.near_copies(docs, words=3, distance=3)
-    copies = groups.where("doc_id <> component_id").select("doc_id")
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    """Keep one row of each group of near-copies: the one with the smallest id.
+
+    Rows are told apart by a number of their own, as ids may repeat or be missing.  It is
+    stored with them, so that it stays the same in every later step.
+    """
+    rows = stored(docs.withColumn("row_number", F.monotonically_increasing_id()), "numbered")
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_number")
+    groups = simhash.near_copies(rows.select(key.alias("doc_id"), "text"), words=3, distance=3)
+    copies = groups.where("doc_id <> component_id").select("doc_id.row_number")
+    return rows.join(copies, "row_number", "left_anti").select(*docs.columns)
 
 
 def new_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Cut out passages that earlier documents have too; texts left empty go."""
-    left = repeats.without_repeats(docs, length=50, whole_rows=True)
+    """Cut out passages that earlier documents have too; texts left empty go.
+
+    Documents without an id come last, in the order of a hash of their text.
+    """
+    late = F.shiftrightunsigned(F.xxhash64("text"), 2) + F.lit(1 << 62)
+    named = docs.withColumns({"given_id": F.col("doc_id"), "doc_id": F.coalesce("doc_id", late)})
+    left = repeats.without_repeats(named, length=50, whole_rows=True)
     rows = left.select("doc.*", F.when(F.col("n_removed") > 0, F.col("kept_text")).otherwise(F.col("doc.text")).alias("left_text"))
-    rows = rows.withColumns({"text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")})
+    rows = rows.withColumns({"doc_id": F.col("given_id"), "text": F.col("left_text"), "n_chars": F.length("left_text").cast("long")})
     return rows.where(F.col("text").rlike(r"\S")).select(*docs.columns)
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Drop documents that hold a benchmark item."""
-    leaks = decontaminate.benchmark_matches(docs, table(spark, folder, "benchmark")).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(*docs.columns)
+    """Drop documents that hold a benchmark item, each judged by its own text, whatever its id."""
+    rows = docs.withColumn("text_hash", F.xxhash64("text"))
+    texts = rows.select(F.col("text_hash").alias("doc_id"), "text")
+    leaks = decontaminate.benchmark_matches(texts, table(spark, folder, "benchmark")).select(F.col("doc_id").alias("text_hash")).distinct()
+    return rows.join(leaks, "text_hash", "left_anti").select(*docs.columns)
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
