@@ -1,4 +1,4 @@
-"""Benchmark items that documents contain, found by size-partitioned MinHash sketches."""
+"""Benchmark items that documents contain, found by MinHash sketches."""
 
 from __future__ import annotations
 
@@ -28,10 +28,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, con
     shingles that the document holds, wherever it is at least ``containment``.
 
     An item's MinHash sketch is its smallest shingle hashes: as many as make it certain
-    that a document with the wanted share holds one of them.  Items are partitioned by
-    size, and each partition's largest sketch hash bounds what documents must keep for
-    it, so even a short item in a very long document is found.  Candidates are then
-    verified on the shingles themselves.
+    that a document with the wanted share holds one of them.  The largest hash in any
+    sketch bounds what documents must keep, so even a short item in a very long document
+    is found.  Candidates are then verified on the shingles themselves.
 
     Texts are compared without case and punctuation.  An item shorter than a shingle is
     one shingle, so it matches only texts that are equal to it.  Items and documents
@@ -46,10 +45,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, con
         F.count("*").over(Window.partitionBy("item_id")).alias("n"),
     )
     sketch = ranked.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * containment - 1e-9) + 1)
-    sketch = sketch.select("item_id", "hash", F.floor(F.log2("n")).alias("size_class"))
-    sketch = stored(sketch, "item-sketches")
-    bounds = sketch.groupBy("size_class").agg(F.max("hash").alias("bound"))
-    highest = bounds.agg(F.max("bound")).first()[0]
+    sketch = stored(sketch.select("item_id", "hash"), "item-sketches")
+    highest = sketch.agg(F.max("hash")).first()[0]
 
     texts = docs.where("doc_id is not null").select("doc_id", _words("text").alias("words")).where(F.size("words") > 0)
     kept = F.filter(_shingles("words", words, join=False), lambda h: h <= F.lit(highest).cast("long"))
