@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,11 +34,18 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, con
     sketch bounds what documents must keep, so even a short item in a very long document
     is found.  Candidates are then verified on the shingles themselves.
 
-    Texts are compared without case and punctuation.  An item shorter than a shingle is
-    one shingle, so it matches only texts that are equal to it.  Items and documents
+    Texts are compared without case and punctuation.  Items of fewer than
+    ``words`` words are looked for as runs of their own length.  Items and documents
     without words or without an id give no pairs; repeated rows count once.
     """
     items = benchmark.where("item_id is not null").select("item_id", _words("text").alias("words")).where(F.size("words") > 0)
+    run = F.least(F.size("words"), F.lit(words))
+    sizes = sorted(r[0] for r in items.select(run).distinct().collect()) or [words]
+    return reduce(DataFrame.union, [_matches(docs, items.where(run == size), size, containment) for size in sizes])
+
+
+def _matches(docs: DataFrame, items: DataFrame, words: int, containment: float) -> DataFrame:
+    """``benchmark_matches`` for items of at least ``words`` words."""
     hashed = items.select("item_id", F.explode(F.array_distinct(_shingles("words", words, join=False))).alias("hash"))
     ranked = hashed.select(
         "item_id",

@@ -78,10 +78,10 @@ def test_vector_links_match_brute_force(spark):
 def test_benchmark_items_are_found_in_long_documents(spark):
     item = prose(7, 25)
     longer = prose(8, 9000) + " " + item.upper().replace(" ", ", ") + " " + prose(9, 9000)
-    docs = [(1, longer), (2, prose(10, 500)), (3, " ".join(item.split()[:12])), (4, None), (5, "tiny item"), (None, item), (1, longer)]
+    docs = [(1, longer), (2, prose(10, 500)), (3, " ".join(item.split()[:12])), (4, None), (5, "tiny item"), (None, item), (1, longer), (6, prose(11, 50) + " a tiny, item " + prose(12, 50)), (7, "tiny"), (8, "item tiny")]
     items = [(1, item), (2, "Tiny item!"), (3, None), (4, "")]
     found = decontaminate.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
-    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (5, 2)}
+    assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (5, 2), (6, 2)}
 
 
 def test_languages_are_told_apart(spark):
