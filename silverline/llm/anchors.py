@@ -23,8 +23,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from silverline.llm.packed import by_part, pack, run_starts, unpack
 from silverline.llm.shared import stored, text_sized_batches
-from silverline.llm.wordhash import text_batches, text_bytes, window_hashes, word_hashes, word_spans
+from silverline.llm.wordhash import WORD_BYTE, text_batches, text_bytes, window_hashes, word_hashes, word_spans
 
 #: Bytes of text in one bucket of documents, and behind the hashes of one shard.
 PART_BYTES = 8 << 20
@@ -33,32 +34,10 @@ _PACKED = "shard int, keys binary, docs binary, places binary"
 _FOUND = "bucket int, docs binary, places binary"
 
 
-def pack(values: np.ndarray) -> bytes:
-    """Numbers as bytes, those of equal weight side by side, which compresses well."""
-    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
-
-
-def unpack(data: bytes, kind: type) -> np.ndarray:
-    planes = np.frombuffer(data, dtype=np.uint8).reshape(np.dtype(kind).itemsize, -1)
-    return np.ascontiguousarray(planes.T).view(kind).ravel()
-
-
-def _runs(ranked: np.ndarray) -> np.ndarray:
-    """Where each run of equal values starts."""
-    return np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(ranked)])
-
-
-def _by_part(parts: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    order = np.argsort(parts, kind="stable")
-    starts = _runs(parts[order])
-    for rows in np.split(order, starts[1:]) if len(order) else []:
-        yield int(parts[rows[0]]), rows
-
-
 def _groups(keys: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Order by key, start of each key's group in it, each row's group, each group's smallest document."""
     order = np.argsort(keys, kind="stable")
-    starts = _runs(keys[order])
+    starts = run_starts(keys[order])
     group = np.repeat(np.arange(len(starts)), np.diff(np.append(starts, len(order))))
     return order, starts, group, np.minimum.reduceat(docs[order], starts) if len(starts) else docs[:0]
 
@@ -89,10 +68,10 @@ def _later_places(keys: np.ndarray, docs: np.ndarray, places: np.ndarray, block:
 def _send(keys, shards, docs, places, judge, block, parts, kind) -> Iterator[tuple]:  # type: ignore[no-untyped-def]
     """Packed rows of one bucket: what is settled inside it, and what other buckets must see."""
     found, told = judge(keys, docs, places, block)
-    for bucket, rows in _by_part((docs[found] % parts).astype(np.int32)):
+    for bucket, rows in by_part((docs[found] % parts).astype(np.int32)):
         yield -1 - bucket, b"", pack(docs[found[rows]]), pack(places[found[rows]])
     told = np.sort(told)
-    for shard, rows in _by_part((shards[told] % np.uint64(parts)).astype(np.int32)):
+    for shard, rows in by_part((shards[told] % np.uint64(parts)).astype(np.int32)):
         chosen = told[rows]
         yield shard, pack(keys[chosen].astype(kind)), pack(docs[chosen]), pack(places[chosen])
 
@@ -124,7 +103,7 @@ def _meet(packed: DataFrame, kind: type, keep, n_buckets: int) -> DataFrame:  #
     def chosen(parts: list) -> Iterator[pa.RecordBatch]:
         keys, docs, places = (np.concatenate(x) for x in zip(*parts, strict=True))
         rows = keep(keys, docs, places)
-        found = [(bucket, pack(docs[rows[i]]), pack(places[rows[i]])) for bucket, i in _by_part((docs[rows] % n_buckets).astype(np.int32))]
+        found = [(bucket, pack(docs[rows[i]]), pack(places[rows[i]])) for bucket, i in by_part((docs[rows] % n_buckets).astype(np.int32))]
         yield from _table(found, _FOUND).to_batches()
 
     return packed.repartition("shard").sortWithinPartitions("shard").mapInArrow(settle, _FOUND)
@@ -133,7 +112,7 @@ def _meet(packed: DataFrame, kind: type, keep, n_buckets: int) -> DataFrame:  #
 def _words(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Hash of each word of some texts, its text's row, its place there, and the words from it on."""
     data, texts = text_bytes(column)
-    starts, ends, first = word_spans(data, texts)
+    starts, ends, first = word_spans(WORD_BYTE[data], texts)
     counts = np.diff(first)
     row = np.repeat(np.arange(len(counts)), counts)
     place = np.arange(len(starts)) - first[:-1][row]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm import anchors, decontaminate, html_text, language, packing, repeats, simhash, tokens, vectors
+from silverline.llm import anchors, decontaminate, html_text, language, packing, phrases, repeats, simhash, tokens, vectors
 from silverline.llm.shared import table
 from silverline.sources.locations import new_run_dir
 
@@ -58,3 +58,8 @@ def embedding_near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_word_runs(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without runs of 13 words that earlier documents have."""
     return anchors.without_repeated_words(table(spark, folder, "documents"), size=13)
+
+
+def document_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2000 firmest phrases of every language."""
+    return phrases.collocations(table(spark, folder, "documents"))

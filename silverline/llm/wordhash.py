@@ -10,8 +10,17 @@ import pyarrow as pa
 #: Bytes that separate words: space and the ASCII controls from tab to carriage return.
 SPACES = b" \t\n\v\f\r"
 
-_WORD_BYTE = np.ones(256, dtype=bool)
-_WORD_BYTE[list(SPACES)] = False
+
+
+def all_bytes_but(separators: bytes) -> np.ndarray:
+    """A flag per byte value: whether it belongs to words."""
+    inside = np.ones(256, dtype=bool)
+    inside[list(separators)] = False
+    return inside
+
+
+#: Words are runs without white space, unless a caller has its own rule.
+WORD_BYTE = all_bytes_but(SPACES)
 
 #: An odd number and its inverse modulo 2**64, which make hashes of words independent of place.
 _BASE = 0x9E3779B97F4A7C15
@@ -60,9 +69,12 @@ def text_bytes(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray]:
     return data, ends - ends[0]
 
 
-def word_spans(data: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Start and end of every word in ``data``, and the number of words before each text."""
-    inside = np.append(_WORD_BYTE[data], False)
+def word_spans(inside: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Start and end of every word, and the number of words before each text.
+
+    ``inside`` tells for every byte whether it belongs to a word.
+    """
+    inside = np.append(inside, False)
     edge = np.zeros(len(inside), dtype=bool)
     edge[texts] = True
     before = np.concatenate([[False], inside[:-1]])
