@@ -28,7 +28,7 @@ from silverline.llm.shared import stored, text_sized_batches
 from silverline.llm.wordhash import WORD_BYTE, text_batches, text_bytes, window_hashes, word_hashes, word_spans
 
 #: Bytes of text in one bucket of documents, and behind the hashes of one shard.
-PART_BYTES = 8 << 20
+PART_BYTES = 4 << 20
 
 _PACKED = "shard int, keys binary, docs binary, places binary"
 _FOUND = "bucket int, docs binary, places binary"
@@ -113,10 +113,11 @@ def _words(column: pa.ChunkedArray) -> tuple[np.ndarray, np.ndarray, np.ndarray,
     """Hash of each word of some texts, its text's row, its place there, and the words from it on."""
     data, texts = text_bytes(column)
     starts, ends, first = word_spans(WORD_BYTE[data], texts)
-    counts = np.diff(first)
-    row = np.repeat(np.arange(len(counts)), counts)
-    place = np.arange(len(starts)) - first[:-1][row]
-    return word_hashes(data, starts, ends), row, place.astype(np.int32), counts[row] - place
+    hashes = word_hashes(data, starts, ends)
+    counts = np.diff(first).astype(np.int32)
+    row = np.repeat(np.arange(len(counts), dtype=np.int32), counts)
+    place = np.arange(len(starts), dtype=np.int32) - first[:-1].astype(np.int32)[row]
+    return hashes, row, place, counts[row] - place
 
 
 def _marked(found: pa.Table, ids: np.ndarray, row: np.ndarray) -> np.ndarray:

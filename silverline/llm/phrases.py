@@ -23,7 +23,7 @@ from silverline.llm.shared import stored, text_sized_batches
 from silverline.llm.wordhash import all_bytes_but, mix, text_batches, text_bytes, word_hashes, word_spans
 
 #: Bytes of text that one batch of indexes covers.
-INDEX_BYTES = 16 << 20
+INDEX_BYTES = 8 << 20
 
 #: Language of texts that have none.
 UNKNOWN = "und"
@@ -55,6 +55,11 @@ def words_before(symbols: np.ndarray, longest: int) -> np.ndarray:
     return np.roll(symbols, 1)[np.argsort(rank, kind="stable")]
 
 
+def _numbered(new: np.ndarray, rows: int) -> np.ndarray:
+    """The number of each row's interval, from where new ones begin after the first row."""
+    return np.cumsum(np.append(False, new), dtype=np.int32)[:rows]
+
+
 class PhraseIntervals:
     """Intervals of an FM-index, one level of phrase length at a time.
 
@@ -63,10 +68,10 @@ class PhraseIntervals:
 
     def __init__(self, before: np.ndarray, hashes: np.ndarray) -> None:
         #: The row of the place one word to the right, for every row.
-        self.right = np.argsort(before, kind="stable")
+        self.right = np.argsort(before, kind="stable").astype(np.int32)
         self.first = before[self.right]
         self.keys = hashes[self.first]
-        self.group = np.cumsum(np.append(False, self.first[1:] != self.first[:-1]))[: len(before)]
+        self.group = _numbered(self.first[1:] != self.first[:-1], len(before))
         self.whole = self.first != 0
         self._word_keys, self._word_whole = self.keys, self.whole
 
@@ -76,7 +81,7 @@ class PhraseIntervals:
         new = (self.first[1:] != self.first[:-1]) | (inner[1:] != inner[:-1])
         self.keys = mix(self._word_keys * np.uint64(3) + self.keys[self.right])
         self.whole = self._word_whole & self.whole[self.right]
-        self.group = np.cumsum(np.append(False, new))[: len(inner)]
+        self.group = _numbered(new, len(inner))
 
     def counted(self) -> tuple[np.ndarray, np.ndarray]:
         """One row of each interval of a whole phrase, and the interval's width."""
@@ -93,7 +98,7 @@ def _indexes(part: pa.Table, first_id: int, longest: int) -> Iterator[tuple]:
     starts, ends, first = word_spans(_WORD_BYTE[data], texts)
     hashes = word_hashes(data, starts, ends)
     breaks = np.append(0, np.cumsum(_BREAK_BYTE[data]))[starts]
-    row = np.repeat(np.arange(len(first) - 1), np.diff(first))
+    row = np.repeat(np.arange(len(first) - 1, dtype=np.int32), np.diff(first))
     langs = part.column("lang").combine_chunks().dictionary_encode()
     of_word = langs.indices.to_numpy(zero_copy_only=False)[row]
     for number, (lang, mine) in enumerate(by_part(of_word)):
@@ -181,7 +186,7 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[D
         order = np.argsort(keys)
         keys, totals, spell = keys[order], totals[order], spell[order]
         out, seed = [], _seed(lang)
-        walk, place = [], np.arange(len(intervals.right))
+        walk, place = [], np.arange(len(intervals.right), dtype=np.int32)
         for size in range(1, longest + 1):
             walk.append(intervals.first[place])
             place = intervals.right[place]

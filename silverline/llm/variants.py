@@ -22,7 +22,7 @@ from silverline.llm.shared import stored, text_sized_batches
 from silverline.llm.wordhash import all_bytes_but, text_batches, text_bytes, word_hashes, word_spans
 
 #: Bytes of text whose words are counted together before any shuffle.
-BATCH_BYTES = 16 << 20
+BATCH_BYTES = 6 << 20
 
 #: Characters in which two words must agree beside a pivot before they are compared.
 LONG = 6
@@ -126,11 +126,13 @@ def near_words(counts: DataFrame) -> DataFrame:
             yield pa.RecordBatch.from_arrays(columns, names=["key", "word", "last"])
 
     schema = "key string, word string, last int"
-    probes = words.mapInArrow(lambda b: keys(b, True), schema).select("key", F.col("word").alias("a"), F.col("last").alias("last_a"))
-    index = words.mapInArrow(lambda b: keys(b, False), schema).select("key", F.col("word").alias("b"), "last")
+    key = F.xxhash64("key").alias("key")
+    probes = words.mapInArrow(lambda b: keys(b, True), schema).select(key, F.col("word").alias("a"), F.col("last").alias("last_a"))
+    index = words.mapInArrow(lambda b: keys(b, False), schema).select(key, F.col("word").alias("b"), "last")
     met = probes.join(index, "key").where("last_a <= last and a <> b and abs(length(a) - length(b)) <= 1")
-    near = met.where(F.levenshtein("a", "b", 1) == 1).select("a", "b")
-    return near.union(near.select("b", "a")).distinct()
+    near = met.where(F.levenshtein("a", "b", 1) == 1)
+    both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    return near.select(F.inline(both)).distinct()
 
 
 def spelling_variants(docs: DataFrame, shortest: int = 5, least: int = 3) -> DataFrame:

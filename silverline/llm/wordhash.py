@@ -26,6 +26,9 @@ WORD_BYTE = all_bytes_but(SPACES)
 _BASE = 0x9E3779B97F4A7C15
 _INVERSE = pow(_BASE, -1, 1 << 64)
 
+#: Bytes of text hashed at once.
+HASHED_BYTES = 1 << 18
+
 _BYTE_VALUES = np.random.default_rng(11).integers(1, 1 << 63, 256).astype(np.uint64)
 
 
@@ -85,10 +88,19 @@ def word_spans(inside: np.ndarray, texts: np.ndarray) -> tuple[np.ndarray, np.nd
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """A 64-bit hash of each word's bytes."""
-    total = np.zeros(len(data) + 1, dtype=np.uint64)
-    np.cumsum(_BYTE_VALUES[data] * _power_table(_BASE, len(data)), dtype=np.uint64, out=total[1:])
-    value = (total[ends] - total[starts]) * _power_table(_INVERSE, len(data) + 1)[starts]
-    return mix(value + (ends - starts).astype(np.uint64))
+    out = np.empty(len(starts), dtype=np.uint64)
+    first = 0
+    while first < len(starts):
+        # Some words at a time, since every byte needs eight here; a longer word is taken whole.
+        begin = int(starts[first])
+        last = max(first + 1, int(np.searchsorted(ends, begin + HASHED_BYTES, side="right")))
+        end = int(ends[last - 1])
+        total = np.zeros(end - begin + 1, dtype=np.uint64)
+        np.cumsum(_BYTE_VALUES[data[begin:end]] * _power_table(_BASE, end - begin), dtype=np.uint64, out=total[1:])
+        a, b = starts[first:last] - begin, ends[first:last] - begin
+        out[first:last] = mix((total[b] - total[a]) * _power_table(_INVERSE, end - begin)[a] + (b - a).astype(np.uint64))
+        first = last
+    return out
 
 
 def window_hashes(words: np.ndarray, size: int) -> np.ndarray:
