@@ -203,7 +203,7 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[D
                     pairs = frequent[intervals.group]
                     intervals.whole = intervals.whole & pairs
             else:
-                counts = widths.astype(np.int64)
+                counts = widths.astype(np.int32)
                 for shard, i in by_part(shard_of(own)):
                     out.append((shard, lang, pack(own[i]), pack(counts[i]), _phrases(names, walk, rows[i])))
             if size < longest:
@@ -219,16 +219,22 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[D
                 for part in parts:
                     yield from spelled(part[1], part[4].split(b"\n"), unpack(part[3], np.int64))
                 continue
-            order, starts, totals = _sorted_sums(np.concatenate([unpack(p[2], np.uint64) for p in parts]), np.concatenate([unpack(p[3], np.int64) for p in parts]))
-            names = [name for p in parts for name in p[4].split(b"\n")]
-            some = totals >= least
-            yield from spelled(parts[0][1], [names[i] for i in order[starts[some]].tolist()], totals[some])
+            keys = [unpack(p[2], np.uint64) for p in parts]
+            order, starts, totals = _sorted_sums(np.concatenate(keys), np.concatenate([unpack(p[3], np.int32) for p in parts]).astype(np.int64))
+            rows = order[starts[totals >= least]]
+            totals = totals[totals >= least][np.argsort(rows)]
+            edge, names = 0, []
+            for part, own in zip(parts, keys, strict=True):
+                names += _lines(part[4], np.sort(rows[(rows >= edge) & (rows < edge + len(own))]) - edge)
+                edge += len(own)
+            yield from spelled(parts[0][1], names, totals)
 
     def spelled(lang: str, names: list[bytes], totals: np.ndarray) -> Iterator[pa.RecordBatch]:
         if len(totals):
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(totals)), pa.array([n.decode() for n in names]), pa.array(totals)], names=["lang", "phrase", "n"])
 
     pairs = indexes.mapInArrow(count_pairs, _COUNTS).repartition("shard").sortWithinPartitions("shard").mapInArrow(sum_pairs, _FREQUENT)
+    pairs = stored(pairs, "frequent-pairs")
     longer = indexes.groupBy("index_id").cogroup(pairs.groupBy("index_id")).applyInArrow(count_longer, _SPELLED)
     summed = longer.repartition("shard", "lang").sortWithinPartitions("shard", "lang").mapInArrow(sum_longer, "lang string, phrase string, n long")
     return stored(summed, "phrases"), indexes.groupBy("lang").agg(F.sum("n_words").alias("n_words"))
@@ -243,6 +249,13 @@ def _phrases(names: np.ndarray, walk: list[np.ndarray], rows: np.ndarray) -> byt
     return b"\n".join(map(b" ".join, zip(*(names[symbols[rows]].tolist() for symbols in walk), strict=True)))
 
 
+def _lines(text: bytes, numbers: np.ndarray) -> list[bytes]:
+    """Some lines of a text, by number."""
+    breaks = np.flatnonzero(np.frombuffer(text, dtype=np.uint8) == 10)
+    starts, ends = np.append(0, breaks + 1)[numbers], np.append(breaks, len(text))[numbers]
+    return [text[a:b] for a, b in zip(starts.tolist(), ends.tolist(), strict=True)]
+
+
 def _by_shard(batches: Iterator[pa.RecordBatch], keys: tuple[str, ...]) -> Iterator[list[tuple]]:
     """Rows with equal keys, which follow each other."""
     now, parts = None, []
