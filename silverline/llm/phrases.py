@@ -23,7 +23,7 @@ from silverline.llm.shared import stored, text_sized_batches
 from silverline.llm.wordhash import all_bytes_but, mix, text_batches, text_bytes, word_hashes, word_spans
 
 #: Bytes of text that one batch of indexes covers.
-INDEX_BYTES = 8 << 20
+INDEX_BYTES = 5 << 20
 
 #: Language of texts that have none.
 UNKNOWN = "und"
