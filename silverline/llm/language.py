@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -15,7 +14,11 @@ from pyspark.sql import types as T
 from silverline.llm.shared import with_short_batches
 
 UNKNOWN = "und"
-_LETTER = re.compile(r"[^\W\d_]")
+
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; superscripts and fractions such as ``²`` and ``½`` are not."""
+    return text.isalpha() or any(map(str.isalpha, text))
+
 
 #: One number per byte n-gram of length 3, 2 and 1.
 _CODES = (1 << 24) + (1 << 16) + (1 << 8)
@@ -86,14 +89,14 @@ def fit(texts: list[str], languages: list[str], landmarks: int = 200, ridge: flo
 def train(docs: DataFrame, usable: Column, per_language: int = 400) -> LanguageModel | None:
     """Fit a model on labelled rows of ``docs`` for which ``usable`` holds.
 
-    About ``per_language`` texts of each ``lang`` are drawn by a hash of their ``doc_id``, never
+    About ``per_language`` texts of each ``lang`` are drawn by a hash of their ``doc_id`` and text, never
     more than twice as many in all; these reach Spark's driver.  None if no row is labelled.
     """
     labelled = docs.where(usable & F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
     counts = {r["lang"]: r["count"] for r in docs.where(usable & F.col("lang").isNotNull()).groupBy("lang").count().collect()}
     if not counts:
         return None
-    draw = F.pmod(F.xxhash64("doc_id"), F.lit(1_000_000))
+    draw = F.pmod(F.xxhash64("doc_id", "text"), F.lit(1_000_000))
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, min(1_000_000, 1_000_000 * per_language // n + 1))])
     rows = labelled.where(draw < share[F.col("lang")]).select("doc_id", "text", "lang").limit(2 * per_language * len(counts)).collect()
     rows.sort(key=lambda r: (str(r["doc_id"]), r["text"]))
@@ -104,7 +107,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, whole_rows: bool = Fa
     """``lang_pred`` and ``score`` (0 to 1) of every row, from its whole text alone.
 
     A null text or one without a letter is ``und`` with score 0, and so is every text if
-    there is no model.  ``doc_id`` is returned beside the two columns, or with ``whole_rows`` the
+    there is no model.  Of languages with equal scores the first in the alphabet counts.  ``doc_id`` is returned beside the two columns, or with ``whole_rows`` the
     struct ``doc`` of all columns of ``docs``.
     """
     with_short_batches(docs.sparkSession)
@@ -118,7 +121,7 @@ def identify(docs: DataFrame, model: LanguageModel | None, whole_rows: bool = Fa
         index = model.index() if model else None
         for batch in batches:
             texts = batch.column("read").to_pylist()
-            rows = [i for i, t in enumerate(texts) if model and t and _LETTER.search(t)]
+            rows = [i for i, t in enumerate(texts) if model and t and has_letter(t)]
             names, scores = [UNKNOWN] * len(texts), np.zeros(len(texts))
             if rows:
                 found = model.scores([texts[i] for i in rows], index)

@@ -91,16 +91,16 @@ def _split(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return order, np.flatnonzero(np.concatenate([[True], ranked[1:] != ranked[:-1]])[: len(keys)])
 
 
-def _equal_fragments(hashes: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Group equal fragments.
+def _equal_fragments(hashes: np.ndarray, grams: np.ndarray, ids: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Group equal fragments: those whose own hash and whose gram's hash are equal.
 
     Returns an order that puts them together by ascending document, the start of each group
     in it, and which rows of the order belong to their group's first document.
     """
     order = np.argsort(ids, kind="stable")
-    inner, edges = _split(hashes[order])
-    order = order[inner]
-    ranked = ids[order]
+    order = order[np.argsort(hashes[order], kind="stable")]
+    one, other, ranked = hashes[order], grams[order], ids[order]
+    edges = np.flatnonzero(np.concatenate([[True], (one[1:] != one[:-1]) | (other[1:] != other[:-1])])[: len(order)])
     return order, edges, ranked == np.repeat(ranked[edges], np.diff(np.append(edges, len(order))))
 
 
@@ -140,7 +140,7 @@ def shared_fragments(docs: DataFrame, length: int) -> DataFrame:
             if not found:
                 continue
             grams, hashes, ids, places = (np.concatenate(x) for x in zip(*found, strict=True))
-            order, edges, first = _equal_fragments(hashes, ids)
+            order, edges, first = _equal_fragments(hashes, grams, ids)
             groups = copies(order, edges, first, ids, places)
             if groups.num_rows:
                 yield shard_row(-1 - int(ids[0]) % 1_000_000_007, grams[:0], hashes[:0], ids[:0], places[:0], groups)
@@ -174,7 +174,7 @@ def shared_fragments(docs: DataFrame, length: int) -> DataFrame:
 
     def compare(shard: int, kept: list) -> Iterator[pa.RecordBatch]:
         grams, hashes, ids, places = (np.concatenate(x) for x in zip(*kept, strict=True))
-        order, edges, first = _equal_fragments(hashes, ids)
+        order, edges, first = _equal_fragments(hashes, grams, ids)
         yield copies(order, edges, first, ids, places)
         order = order[first]
         inner, edges = _split(grams[order])
@@ -253,14 +253,15 @@ def suffix_groups(fragments: list[bytes], length: int) -> Iterator[tuple[int, li
             at += 1
 
 
-def repeat_groups(docs: DataFrame, length: int = 50) -> DataFrame:
+def repeat_groups(docs: DataFrame, length: int = 50, carried: tuple[str, ...] = ()) -> DataFrame:
     """Groups of places where documents hold the same ``length`` or more bytes.
 
     Returns ``n_bytes``, ``first_id`` (the smallest document) and the arrays ``doc_ids`` and ``starts`` (byte
     offsets).  A repeat is followed as far as the fragments round one gram reach, so a
     longer passage appears as overlapping groups.  Equal fragments form one group; where
     fragments are equal in part, their first document stands for all its copies.  Null
-    ids, null texts and texts below ``length`` have no repeats.
+    ids, null texts and texts below ``length`` have no repeats.  A caller that joins ``docs`` again names the
+    columns it needs in ``carried``, so that texts are shuffled once for both.
     """
     with_short_batches(docs.sparkSession)
     known = stored(shared_fragments(docs, length), "fragments")
@@ -268,7 +269,7 @@ def repeat_groups(docs: DataFrame, length: int = 50) -> DataFrame:
     mixed = known.where("gram is not null").groupBy(F.col("first_id").cast(kind).alias("doc_id"))
     mixed = mixed.agg(F.collect_list("gram").alias("grams"), F.collect_list("start").alias("starts"), F.collect_list("n_bytes").alias("sizes"))
     # An outer join, so that removing the repeats can use the same shuffled texts again.
-    texts = docs.select("doc_id", "text").join(mixed, "doc_id", "left")
+    texts = docs.select("doc_id", "text", *carried).join(mixed, "doc_id", "left")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -309,16 +310,15 @@ def repeat_groups(docs: DataFrame, length: int = 50) -> DataFrame:
     return known.where("gram is null").select("n_bytes", "first_id", "doc_ids", "starts").union(parts)
 
 
-def without_repeats(docs: DataFrame, length: int = 50, whole_rows: bool = False) -> DataFrame:
+def without_repeats(docs: DataFrame, length: int = 50, carried: tuple[str, ...] = ()) -> DataFrame:
     """Remove every passage of ``length`` or more bytes that a smaller ``doc_id`` has too.
 
-    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of the remaining bytes; with
-    ``whole_rows`` also ``kept_text``, without characters cut in half, and ``doc``, a struct of all
-    columns of ``docs``.  Repeats are judged on the texts as given, and those within one
-    document stay.  A null text is empty.
+    Returns ``doc_id``, ``n_bytes``, ``n_removed``, ``n_spans`` and ``kept_sha256`` of the remaining bytes; if columns of ``docs``
+    are to be ``carried`` along, also those and ``kept_text``, without characters cut in half.  Repeats are judged on
+    the texts as given, and those within one document stay.  A null text is empty.
     Rows that repeat a ``doc_id`` count as one document and lose the same spans.
     """
-    groups = repeat_groups(docs, length)
+    groups = repeat_groups(docs, length, carried)
     places = groups.select("n_bytes", "first_id", F.explode(F.arrays_zip("doc_ids", "starts")).alias("p"))
     later = places.where("p.doc_ids > first_id").select(F.col("p.doc_ids").alias("doc_id"), "p.starts", "n_bytes")
     spans = later.groupBy("doc_id").agg(F.collect_list("starts").alias("starts"), F.collect_list("n_bytes").alias("sizes"))
@@ -328,11 +328,9 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_rows: bool = False)
         + [T.StructField(c, T.LongType()) for c in ("n_bytes", "n_removed", "n_spans")]
         + [T.StructField("kept_sha256", T.StringType())]
     )
-    rows = docs.select("doc_id", "text")
-    if whole_rows:
-        rows = docs.select("doc_id", "text", F.struct("*").alias("doc"))
-        schema = schema.add("kept_text", T.StringType()).add(rows.schema["doc"])
-    kinds = [*[pa.int64()] * 3, pa.string(), pa.string()][: 4 + whole_rows]
+    if carried:
+        schema = T.StructType([*schema.fields, T.StructField("kept_text", T.StringType()), *(docs.schema[c] for c in carried)])
+    kinds = [*[pa.int64()] * 3, pa.string(), pa.string()][: 4 + bool(carried)]
 
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -350,9 +348,8 @@ def without_repeats(docs: DataFrame, length: int = 50, whole_rows: bool = False)
                     kept = np.frombuffer(data, dtype=np.uint8)[stay].tobytes()
                     gone = len(data) - len(kept)
                     spans_left = int((~stay[1:] & stay[:-1]).sum()) + int(len(stay) > 0 and not stay[0])
-                out.append((len(data), gone, spans_left, hashlib.sha256(kept).hexdigest(), *[kept.decode(errors="ignore")] * whole_rows))
+                out.append((len(data), gone, spans_left, hashlib.sha256(kept).hexdigest(), *[kept.decode(errors="ignore")] * bool(carried)))
             columns = [pa.array([row[i] for row in out], kind) for i, kind in enumerate(kinds)]
-            whole = [batch.column("doc")] if whole_rows else []
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, *whole], names=schema.names)
+            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), *columns, *(batch.column(c) for c in carried)], names=schema.names)
 
-    return rows.join(spans, "doc_id", "left").mapInArrow(remove, schema)
+    return docs.select("doc_id", "text", *carried).join(spans, "doc_id", "left").mapInArrow(remove, schema)

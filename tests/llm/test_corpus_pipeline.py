@@ -26,3 +26,17 @@ def test_documents_without_id_are_judged_against_the_benchmark(spark, tmp_path):
     rows = [(None, f"{clean} {item}", 0), (None, clean, 0), (3, item, 0), (3, clean + " more", 0)]
     left = corpus_pipeline.without_benchmark(spark, spark.createDataFrame(rows, SCHEMA), str(tmp_path))
     assert {(r.doc_id, r.text) for r in left.collect()} == {(None, clean), (3, clean + " more")}
+
+
+def test_clashing_columns_come_back_and_empty_tables_pass(spark, tmp_path):
+    item, texts = prose(28, 25), [prose(30 + i, 80) for i in range(12)]
+    spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    names = ["row_number", "row", "given_id", "text_hash", "lang_pred", "left_text", "kept_text", "doc", "bucket", "score"]
+    rows = [(i, t, "aa", "web", len(t), *(f"{n} {i}" for n in names)) for i, t in enumerate(texts)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, " + ", ".join(f"{n} string" for n in names)
+    docs = spark.createDataFrame(rows, schema)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        assert sorted(map(tuple, stage(spark, docs, str(tmp_path)).collect())) == rows, stage
+        assert stage(spark, docs.limit(0), str(tmp_path)).columns == docs.columns
+        assert stage(spark, docs.limit(0), str(tmp_path)).count() == 0
+    assert corpus_pipeline.packed_sequences(spark, docs, "").count() == len(rows)

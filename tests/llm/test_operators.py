@@ -86,10 +86,10 @@ def test_benchmark_items_are_found_in_long_documents(spark):
 
 def test_languages_are_told_apart(spark):
     rows = [(i, " ".join(random.Random(i).choices(words, k=20)), lang) for i in range(60) for words, lang in [(WORDS, "aa") if i % 2 else (["zuq", "xov", "wyk", "quz"], "bb")]]
-    docs = spark.createDataFrame([*rows, (98, "12 34", "aa"), (99, None, None)], "doc_id long, text string, lang string")
+    docs = spark.createDataFrame([*rows, (97, "½ ² 7", "aa"), (98, "12 34", "aa"), (99, None, None)], "doc_id long, text string, lang string")
     model = language.train(docs, F.col("doc_id") % 5 != 0)
     found = {r.doc_id: r.lang_pred for r in language.identify(docs, model).collect()}
-    assert found == {**{i: lang for i, _, lang in rows}, 98: "und", 99: "und"}
+    assert found == {**{i: lang for i, _, lang in rows}, 97: "und", 98: "und", 99: "und"}
 
 
 def test_best_branch_of_a_reply_tree(spark):
