@@ -1,4 +1,4 @@
-"""Benchmark items that documents contain, found by MinHash sketches."""
+"""Benchmark items that documents contain, found by size-partitioned MinHash sketches."""
 
 from __future__ import annotations
 
@@ -30,9 +30,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, words: int = 5, con
     shingles that the document holds, wherever it is at least ``containment``.
 
     An item's MinHash sketch is its smallest shingle hashes: as many as make it certain
-    that a document with the wanted share holds one of them.  The largest hash in any
-    sketch bounds what documents must keep, so even a short item in a very long document
-    is found.  Candidates are then verified on the shingles themselves.
+    that a document with the wanted share holds one of them.  Items are partitioned by size,
+    since the sketches of short ones reach up to larger hashes.  Each partition has a bound of its own, below
+    which documents keep their hashes for it, so a short item is found in a very long document
+    and long items need few of its hashes.  Candidates are then verified on the shingles themselves.
 
     Texts are compared without case and punctuation.  Items of fewer than
     ``words`` words are looked for as runs of their own length.  Items and documents
@@ -54,13 +55,19 @@ def _matches(docs: DataFrame, items: DataFrame, words: int, containment: float)
         F.count("*").over(Window.partitionBy("item_id")).alias("n"),
     )
     sketch = ranked.where(F.col("place") <= F.col("n") - F.ceil(F.col("n") * containment - 1e-9) + 1)
-    sketch = stored(sketch.select("item_id", "hash"), "item-sketches")
-    highest = sketch.agg(F.max("hash")).first()[0]
+    sketch = stored(sketch.select("item_id", "hash", F.floor(F.log2("n")).cast("int").alias("size_class")), "item-sketches")
+    # One bound for each power of two of an item's shingles.
+    bounds = dict(map(tuple, sketch.groupBy("size_class").agg(F.max("hash")).collect()))
 
     texts = docs.where("doc_id is not null").select("doc_id", _words("text").alias("words")).where(F.size("words") > 0)
-    kept = F.filter(_shingles("words", words, join=False), lambda h: h <= F.lit(highest).cast("long"))
-    kept = texts.select("doc_id", F.explode(kept).alias("hash"))
-    candidates = kept.join(sketch, "hash").select("doc_id", "item_id").distinct()
+    hashes = texts.select("doc_id", _shingles("words", words, join=False).alias("hashes"))
+
+    def up_to(bound: int | None) -> Column:
+        return F.filter("hashes", lambda h: h <= F.lit(bound).cast("long"))
+
+    below = [F.struct(F.lit(size).alias("size_class"), up_to(bound).alias("kept")) for size, bound in (bounds or {0: None}).items()]
+    kept = hashes.select("doc_id", F.inline(F.array(*below))).select("doc_id", "size_class", F.explode("kept").alias("hash"))
+    candidates = kept.join(sketch, ["size_class", "hash"]).select("doc_id", "item_id").distinct()
 
     found = docs.join(candidates.select("doc_id").distinct(), "doc_id", "left_semi").select("doc_id", _words("text").alias("words"))
     held = found.select("doc_id", F.explode(F.array_distinct(_shingles("words", words, join=True))).alias("shingle"))

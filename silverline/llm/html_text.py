@@ -40,7 +40,14 @@ IMPLIED_ENDS = {
     "tbody": (ROW_PARTS, {"table"}),
     "tfoot": (ROW_PARTS, {"table"}),
 }
-_UNSEEN_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*(hidden|collapse)", re.IGNORECASE)
+_NO_DISPLAY = re.compile(r"display\s*:\s*none", re.IGNORECASE)
+_VISIBILITY = re.compile(r"visibility\s*:\s*(hidden|collapse|visible)", re.IGNORECASE)
+
+#: An element is shown, takes its room unseen (parts of it may be seen), or is left out with all inside it.
+SHOWN, UNSEEN, GONE = 0, 1, 2
+
+#: Items and cells nested deeper than this are plain lines, as their indents would outgrow the page.
+DEEPEST = 40
 _SPACE = re.compile(r"[ \t\n\r\f]+")
 
 #: Columns are padded to their widest cell up to this many characters.
@@ -83,9 +90,28 @@ class Table:
 
     def __init__(self) -> None:
         self.rows: list[list[list[str]]] = []
+        self._rows_left: dict[int, int] = {}  # by column: rows that a cell above still covers
+        self._covered: set[int] = set()
+
+    def start_row(self) -> None:
+        self.rows.append([])
+        self._covered = set(self._rows_left)
+        self._rows_left = {column: n - 1 for column, n in self._rows_left.items() if n > 1}
+
+    def add(self, lines: list[str], columns: int, rows: int) -> None:
+        """Put a cell into the first free column; the others that it covers stay empty."""
+        row = self.rows[-1]
+        while len(row) in self._covered:
+            row.append([""])
+        for column in range(len(row), len(row) + columns):
+            if rows > 1:
+                self._rows_left[column] = rows - 1
+        row.extend([lines or [""], *([[""]] * (columns - 1))])
 
     def lines(self) -> Iterator[str]:
         widths: dict[int, int] = {}
+        if not any(line for row in self.rows for cell in row for line in cell):
+            return
         for row in self.rows:
             for column, cell in enumerate(row[:-1]):
                 widths[column] = max(widths.get(column, 0), *(len(x) for x in cell if len(x) <= CELL_WIDTH), 0)
@@ -94,16 +120,29 @@ class Table:
                 yield "  ".join(x.ljust(widths.get(i, 0)) for i, x in enumerate(parts)).rstrip()
 
 
+def _span(value: str | None, most: int) -> int:
+    return min(int(value), most) if value and value.isdecimal() and len(value) < 6 else 1
+
+
 class PageText(HTMLParser):
     """Builds the open elements of a page and writes their visible text as it goes."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, object]] = []  # tag, hidden, what its text is gathered in
+        self.open: list[tuple[str, int, tuple[Lines | None, int, int]]] = []  # tag, how it shows, its text and spans
+        self.places: dict[str, list[int]] = {}  # where each tag stands in ``open``
         self.texts = [Lines()]
         self.tables: list[Table] = []
         self.lists: list[int | None] = []
 
+    def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+        self.handle_starttag(tag, attrs)
+        if self._inside("svg", "math"):
+            self.handle_endtag(tag)
+        elif tag in self.CDATA_CONTENT_ELEMENTS:
+            # Outside drawings and formulas, a slash does not close an element.
+            self.set_cdata_mode(tag)
+
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         if tag not in HEAD_CONTENT:
             self._leave_head()
@@ -114,19 +153,23 @@ class PageText(HTMLParser):
         if tag == "body":
             self._close({"head"}, set())
         given = dict(attrs)
-        hidden = bool(self.open and self.open[-1][1]) or tag in HIDDEN or "hidden" in given or bool(_UNSEEN_STYLE.search(given.get("style") or ""))
-        hidden = hidden or (tag in UNDRAWN and self._inside("svg", "math"))
+        style = given.get("style") or ""
+        shown = self.open[-1][1] if self.open else SHOWN
+        if tag in HIDDEN or "hidden" in given or (tag == "dialog" and "open" not in given) or _NO_DISPLAY.search(style) or (tag in UNDRAWN and self._inside("svg", "math")):
+            shown = GONE
+        elif shown != GONE and (found := _VISIBILITY.search(style)):
+            shown = SHOWN if found[1].lower() == "visible" else UNSEEN
         if tag in VOID:
-            if not hidden and tag in ("br", "hr"):
+            if shown != GONE and tag in ("br", "hr"):
                 self.texts[-1].end_line(always=tag == "br")
             return
         own = None
-        if not hidden:
-            if tag in ("td", "th", "caption") and self.tables:
+        if shown != GONE:
+            if tag in ("td", "th", "caption") and self.tables and len(self.texts) < DEEPEST:
                 if tag == "caption" or not self.tables[-1].rows:
-                    self.tables[-1].rows.append([])
+                    self.tables[-1].start_row()
                 own = Lines()
-            elif tag == "li":
+            elif tag == "li" and len(self.texts) < DEEPEST:
                 self.texts[-1].end_line()
                 own = Lines()
             elif tag in PARAGRAPHS and not (tag in ("ul", "ol") and self.lists):
@@ -136,50 +179,55 @@ class PageText(HTMLParser):
             if tag == "table":
                 self.tables.append(Table())
             elif tag == "tr" and self.tables:
-                self.tables[-1].rows.append([])
+                self.tables[-1].start_row()
             elif tag in ("ul", "ol", "menu"):
                 start = given.get("start") or "1"
                 self.lists.append((int(start) if start.isdecimal() and len(start) < 10 else 1) if tag == "ol" else None)
         if own:
             self.texts.append(own)
-        span = given.get("colspan") or "1"
-        self.open.append((tag, hidden, (own, min(int(span), 1000) if span.isdecimal() and len(span) < 5 else 1)))
+        # A cell with a rowspan of 0 reaches down to the last row.
+        rows = _span(given.get("rowspan"), 65534) or 65534
+        self.places.setdefault(tag, []).append(len(self.open))
+        self.open.append((tag, shown, (own, _span(given.get("colspan"), 1000) or 1, rows)))
 
     def handle_endtag(self, tag: str) -> None:
-        if tag == "p" and not any(t == "p" for t, _, _ in self.open[-50:]):
+        if tag == "p" and not self._inside("p"):
             self.handle_starttag("p", [])
         self._close({tag}, {"table"} if tag not in ("table", "body", "html") else set(), inner=True)
 
     def _inside(self, *tags: str) -> bool:
-        return any(tag in tags for tag, _, _ in self.open)
+        return any(self.places.get(tag) for tag in tags)
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max((self.places[tag][-1] for tag in tags if self.places.get(tag)), default=-1)
+
+    def _pop(self) -> tuple[str, int, tuple[Lines | None, int, int]]:
+        self.places[self.open[-1][0]].pop()
+        return self.open.pop()
 
     def _leave_head(self) -> None:
         """End a head whose end tag was left out, unless one of its elements is still open."""
         if self.open and self.open[-1][0] == "head":
-            self.open.pop()
+            self._pop()
 
     def _close(self, tags: set[str], within: set[str], inner: bool = False) -> None:
         """Close the innermost open element of ``tags``, and all inside it, but none beyond ``within``."""
-        for at in range(len(self.open) - 1, -1, -1):
-            name = self.open[at][0]
-            if name in tags:
-                while len(self.open) > at:
-                    self._finish(*self.open.pop())
-                if inner or len(tags) < 2:
-                    return
-            elif name in within:
+        while (at := self._innermost(tags)) > self._innermost(within):
+            while len(self.open) > at:
+                self._finish(*self._pop())
+            if inner or len(tags) < 2:
                 return
 
-    def _finish(self, tag: str, hidden: bool, kept: tuple[Lines | None, int]) -> None:
-        if hidden:
+    def _finish(self, tag: str, shown: int, kept: tuple[Lines | None, int, int]) -> None:
+        if shown == GONE:
             return
-        own, span = kept
+        own, columns, rows = kept
         if own:
             self.texts.pop()
             lines = own.finished()
         if tag in ("td", "th", "caption") and own:
-            self.tables[-1].rows[-1].extend([lines or [""], *([[""]] * (span - 1))])
-        elif tag == "li":
+            self.tables[-1].add(lines, columns, rows)
+        elif tag == "li" and own:
             mark = "- "
             if self.lists and self.lists[-1] is not None:
                 mark = f"{self.lists[-1]}. "
@@ -202,9 +250,9 @@ class PageText(HTMLParser):
     def handle_data(self, data: str) -> None:
         if data.strip(" \t\n\r\f"):
             self._leave_head()
-        if self.open and self.open[-1][1]:
+        if self.open and self.open[-1][1] != SHOWN:
             return
-        if any(tag == "pre" for tag, _, _ in self.open[-20:]):
+        if self._inside("pre"):
             first, *rest = data.split("\n")
             self.texts[-1].now.append(first)
             for line in rest:
@@ -215,7 +263,7 @@ class PageText(HTMLParser):
 
     def text(self) -> str:
         while self.open:
-            self._finish(*self.open.pop())
+            self._finish(*self._pop())
         return "\n".join(self.texts[0].finished()).strip("\n")
 
 

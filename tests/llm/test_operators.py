@@ -2,6 +2,7 @@
 
 import hashlib
 import random
+import re
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -84,6 +85,32 @@ def test_benchmark_items_are_found_in_long_documents(spark):
     assert {(r.doc_id, r.item_id) for r in found.collect()} == {(1, 1), (5, 2), (6, 2)}
 
 
+def test_benchmark_shares_match_brute_force(spark):
+    def shingles(text, size):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return {tuple(words[i : i + size]) for i in range(max(len(words) - size + 1, min(len(words), 1)))}
+
+    rng = random.Random(2)
+    items = [(i, prose(400 + i, [3, 8, 20, 60, 150][i % 5])) for i in range(30)]
+    docs = []
+    for i in range(120):
+        words = items[i % 30][1].split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = "changed"
+        cut = rng.randrange(len(words) // 4 + 1)
+        docs.append((i, " ".join([prose(i, rng.randrange(300)), *words[cut:], prose(i + 200, 30)])))
+    wanted = {}
+    for item, text in items:
+        size = min(5, len(text.split()))
+        own = shingles(text, size)
+        for doc, whole in docs:
+            share = len(own & shingles(whole, size)) / len(own)
+            if share >= 0.8:
+                wanted[doc, item] = round(share, 9)
+    found = decontaminate.benchmark_matches(spark.createDataFrame(docs, "doc_id long, text string"), spark.createDataFrame(items, "item_id long, text string"))
+    assert {(r.doc_id, r.item_id): round(r.contained, 9) for r in found.collect()} == wanted and len(wanted) > 30
+
+
 def test_languages_are_told_apart(spark):
     rows = [(i, " ".join(random.Random(i).choices(words, k=20)), lang) for i in range(60) for words, lang in [(WORDS, "aa") if i % 2 else (["zuq", "xov", "wyk", "quz"], "bb")]]
     docs = spark.createDataFrame([*rows, (97, "½ ² 7", "aa"), (98, "12 34", "aa"), (99, None, None)], "doc_id long, text string, lang string")
