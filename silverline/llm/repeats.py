@@ -28,8 +28,8 @@ GRAM = 24
 RUN = 60
 
 #: Text examined at once, in bytes, and fragments whose suffixes are sorted together.
-BATCH_BYTES = 4 << 20
-FRAGMENTS = 4_000
+BATCH_BYTES = 2 << 20
+FRAGMENTS = 2_500
 
 
 def _mix(values: np.ndarray) -> np.ndarray:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from silverline.sources.locations import new_run_dir
 
 #: Rows per Arrow batch sent to Python; documents may be long, so batches stay short.
-ARROW_ROWS = 500
+ARROW_ROWS = 200
 
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import json
 import os
 import re
 import struct
@@ -22,7 +21,7 @@ TOKENIZER_FILE = "byte_bpe_50k.json"
 
 #: Words kept per Python worker.  Most words beyond the frequent ones occur once, so later
 #: ones are not kept; after this many times as many misses the cache starts anew.
-CACHED_WORDS = 800_000
+CACHED_WORDS = 330_000
 MISSES = 20
 
 #: A space before a visible character always starts a new pre-token, so texts can be
@@ -33,6 +32,10 @@ _WORD_START = re.compile(r" (?=[!-~À-ɏ])")
 _LOOSE_SPACE = re.compile(r" (?![!-~À-ɏ])")
 
 
+#: Where a comma or full stop was cut from something that is no letter, and belongs to it.
+_CUT_MARKS = re.compile("\0(?=[,.]\0)(?<![A-Za-zÀ-ÖØ-öø-ɏ]\0)")
+
+
 def tokenizer_path(path: str | None = None) -> str:
     """The given tokenizer file, or the default one in the folder TOKENIZER_DIR names."""
     return path or os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
@@ -45,21 +48,6 @@ _BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not i
 _SPACE_NAME = chr(_BYTE_NAMES[ord(" ")])
 
 
-def _uncached_model(path: str):
-    """The BPE model of a tokenizer file without its own word cache.
-
-    Only words that ``WordEncoder`` does not know reach the model.  They rarely come twice, and
-    keeping them there takes longer than encoding them.
-    """
-    from tokenizers.models import BPE
-
-    with open(path, encoding="utf-8") as file:
-        model = json.load(file)["model"]
-    merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-    options = {k: v for k, v in model.items() if k not in ("type", "vocab", "merges") and v is not None}
-    return BPE(model["vocab"], merges, cache_capacity=0, **options)
-
-
 def _packed(ids: list[int]) -> bytes:
     return struct.pack(f"<{len(ids)}I", *ids)
 
@@ -75,10 +63,12 @@ class WordEncoder(dict):
         from tokenizers import Tokenizer
 
         super().__init__()
-        self._model = _uncached_model(path)
         self._tokenizer = Tokenizer.from_file(path)
         self._tokenizer.encode_special_tokens = True
-        self._tokenizer.model = self._model
+        self._model = self._tokenizer.model
+        # Only words unknown here reach the model.  They rarely come twice, and keeping them there
+        # takes longer than encoding them.
+        self._model._resize_cache(0)
         self._missed = 0
 
     def __missing__(self, word: str) -> bytes:
@@ -110,6 +100,8 @@ class WordEncoder(dict):
         if "\0" in text:
             return self[text]
         marked = _WORD_START.sub("\0 ", text) if _LOOSE_SPACE.search(text) else text.replace(" ", "\0 ")
+        # A mark between a letter and a space is a pre-token of its own, so the word before it stays as it is.
+        marked = _CUT_MARKS.sub("", marked.replace(",\0", "\0,\0").replace(".\0", "\0.\0"))
         return b"".join(map(self.__getitem__, marked.split("\0")))
 
 

@@ -23,6 +23,9 @@ HALF_WIDTH = 1.5
 #: Share of the pairs just similar enough that must pass the collision count.
 RECALL = 0.9995
 
+#: Vectors and directions multiplied at once, which bounds the memory of a task.
+ROWS, AXES = 1_000, 4_096
+
 #: Vectors compared with each other in one block; longer lists are split into such blocks.
 BLOCK = 1500
 
@@ -64,10 +67,30 @@ def colliding_pairs(units: np.ndarray, others: np.ndarray, half_width: float, le
     return np.nonzero(counts >= least)
 
 
+def farthest_ends(values: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """The ``ENDS`` ends of directions along which each vector lies farthest, in ascending order.
+
+    Directions are the columns of ``axes``; the end opposite to number ``i`` has that number plus their count.
+    """
+    out = np.empty((len(values), ENDS), dtype=np.int64)
+    for row in range(0, len(values), ROWS):
+        some = values[row : row + ROWS]
+        reach, ends = np.full((len(some), ENDS), -np.inf), np.zeros((len(some), ENDS), dtype=np.int64)
+        for first in range(0, axes.shape[1], AXES):
+            along = some @ axes[:, first : first + AXES]
+            numbers = np.arange(first, first + along.shape[1])
+            numbers = np.broadcast_to(np.concatenate([numbers, numbers + axes.shape[1]]), (len(some), 2 * len(numbers)))
+            reach, ends = np.hstack([reach, along, -along]), np.hstack([ends, numbers])
+            best = np.argpartition(-reach, ENDS, axis=1)[:, :ENDS]
+            reach, ends = np.take_along_axis(reach, best, axis=1), np.take_along_axis(ends, best, axis=1)
+        out[row : row + ROWS] = np.sort(ends, axis=1)
+    return out
+
+
 def near_vectors(vectors: DataFrame, similarity: float = 0.95, seed: int = 7) -> DataFrame:
     """Link vectors with a cosine of at least ``similarity``.
 
-    ``vectors`` has ``vec_id`` and ``embedding`` (all of one length).  Returns ``vec_id``, ``n_links`` (other
+    ``vectors`` has ``vec_id`` and ``embedding``; only vectors of equal length are compared.  Returns ``vec_id``, ``n_links`` (other
     vectors linked directly), ``component_id`` (the smallest ``vec_id`` reached) and ``kept``.
     Equal vectors are compared once.  Each is listed at the ends of the directions it lies
     farthest along, as similar vectors share such an end almost surely; the number of
@@ -87,21 +110,22 @@ def near_vectors(vectors: DataFrame, similarity: float = 0.95, seed: int = 7) ->
     half_width, least = collision_count(similarity)
 
     def ends(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        axes = None
+        axes: dict[int, np.ndarray] = {}
         for batch in batches:
-            values = np.array(batch.column("embedding").to_pylist(), dtype=np.float64)
-            if not len(values):
-                continue
-            if axes is None:
-                axes = np.random.default_rng(seed).standard_normal((values.shape[1], directions))
-                axes /= np.linalg.norm(axes, axis=0)
-            along = values @ axes
-            along = np.hstack([along, -along])
-            far = np.sort(np.argpartition(-along, ENDS, axis=1)[:, :ENDS], axis=1)
-            lists = pa.ListArray.from_arrays(pa.array(np.arange(0, far.size + 1, ENDS, dtype=np.int32)), pa.array(far.ravel().astype(np.int32)))
-            yield pa.RecordBatch.from_arrays([batch.column("class_id"), batch.column("copies"), batch.column("embedding"), lists], names=["class_id", "copies", "embedding", "ends"])
-
-    listed = stored(classes.select("class_id", "copies", "embedding").mapInArrow(ends, "class_id long, copies long, embedding array<double>, ends array<int>"), "vector-lists")
+            lists = batch.column("embedding")
+            lengths = lists.value_lengths().to_numpy()
+            for length in np.unique(lengths).tolist():
+                if length not in axes:
+                    axes[length] = np.random.default_rng(seed).standard_normal((length, directions))
+                    axes[length] /= np.linalg.norm(axes[length], axis=0)
+                same = batch.filter(pa.array(lengths == length))
+                values = same.column("embedding").flatten().to_numpy().reshape(-1, length)
+                # Vectors of different lengths never share an end.
+                far = farthest_ends(values, axes[length]) + 2 * directions * length
+                found = pa.ListArray.from_arrays(pa.array(np.arange(0, far.size + 1, ENDS, dtype=np.int32)), pa.array(far.ravel()))
+                yield pa.RecordBatch.from_arrays([*same.columns, found], names=["class_id", "copies", "embedding", "ends"])
+
+    listed = stored(classes.select("class_id", "copies", "embedding").mapInArrow(ends, "class_id long, copies long, embedding array<double>, ends array<long>"), "vector-lists")
     sizes = listed.select(F.explode("ends").alias("end")).groupBy("end").count()
     blocks = F.ceil(F.col("count") / BLOCK).cast("int")
     # One row for each end of a direction.

@@ -5,6 +5,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -68,7 +69,7 @@ def test_vector_links_match_brute_force(spark):
     near = np.vstack([base + s * rng.standard_normal(base.shape) for s in (0, 0.1, 0.2, 0.3)] + [base[:3]])
     units = near / np.linalg.norm(near, axis=1, keepdims=True)
     links = (units @ units.T >= 0.95).sum(axis=1) - 1
-    odd = [(900, None), (901, [0.0] * 64), (902, [float("nan")] * 64), (903, [None] * 64)]
+    odd = [(900, None), (901, [0.0] * 64), (902, [float("nan")] * 64), (903, [None] * 64), (904, near[0][:32].tolist())]
     rows = [(i, v.tolist()) for i, v in enumerate(near)] + odd
     found = {r.vec_id: r for r in vectors.near_vectors(spark.createDataFrame(rows, "vec_id long, embedding array<double>")).collect()}
     told = np.array([found[i].n_links for i in range(len(near))])
@@ -76,6 +77,23 @@ def test_vector_links_match_brute_force(spark):
     assert all(found[i].n_links == 0 and found[i].kept for i, _ in odd)
 
 
+def test_close_vectors_are_found_among_many(spark):
+    rng = np.random.default_rng(9)
+    units = rng.standard_normal((20_000, 48))
+    units /= np.linalg.norm(units, axis=1, keepdims=True)
+    cosine = np.linspace(0.93, 0.97, 600)[:, None]
+    first, other = units[:600], units[600:1200]
+    across = other - (other * first).sum(axis=1, keepdims=True) * first
+    across /= np.linalg.norm(across, axis=1, keepdims=True)
+    near = cosine * first + np.sqrt(1 - cosine**2) * across
+    rows = pa.table({"vec_id": np.arange(20_600), "embedding": list(np.vstack([units, near]))})
+    found = vectors.near_vectors(spark.createDataFrame(rows)).where("vec_id < 600").select("vec_id", "n_links").collect()
+    linked = np.zeros(600, dtype=int)
+    linked[[r.vec_id for r in found]] = [r.n_links for r in found]
+    close = (first * near).sum(axis=1) >= 0.95
+    assert not linked[~close].any() and linked[close].mean() >= 0.99
+
+
 def test_benchmark_items_are_found_in_long_documents(spark):
     item = prose(7, 25)
     longer = prose(8, 9000) + " " + item.upper().replace(" ", ", ") + " " + prose(9, 9000)
