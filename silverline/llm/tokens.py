@@ -6,7 +6,9 @@ import os
 import re
 import struct
 import zlib
+from codecs import charmap_decode
 from collections.abc import Iterable, Iterator
+from string import punctuation
 
 import numpy as np
 import pyarrow as pa
@@ -44,12 +46,15 @@ def tokenizer_path(path: str | None = None) -> str:
 #: Byte-level vocabularies write printable bytes as themselves and the others as the
 #: characters from 256 on.
 _PRINTABLE = {*range(33, 127), *range(161, 173), *range(174, 256)}
-_BYTE_NAMES = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
-_SPACE_NAME = chr(_BYTE_NAMES[ord(" ")])
+_OTHERS = {b: 256 + i for i, b in enumerate(b for b in range(256) if b not in _PRINTABLE)}
+_BYTE_NAMES = "".join(chr(_OTHERS.get(b, b)) for b in range(256))
+
+#: Packs a word's ids as little-endian unsigned 32-bit integers, by their number.
+_PACK = [struct.Struct(f"<{n}I").pack for n in range(32)]
 
 
 def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}I", *ids)
+    return _PACK[len(ids)](*ids) if len(ids) < len(_PACK) else struct.pack(f"<{len(ids)}I", *ids)
 
 
 class WordEncoder(dict):
@@ -74,13 +79,10 @@ class WordEncoder(dict):
     def __missing__(self, word: str) -> bytes:
         if word[word[:1] == " " :].isalpha():
             # One pre-token, so the model can have it without further splitting.
-            if word.isascii():
-                named = word.replace(" ", _SPACE_NAME)
-            else:
-                named = word.encode().decode("latin-1").translate(_BYTE_NAMES)
-            ids = _packed([t.id for t in self._model.tokenize(named)])
-        elif len(word) > 2 and word[-1] in ",." and word[-2].isalpha():
-            ids = self[word[:-1]] + self[word[-1]]
+            ids = _packed([t.id for t in self._model.tokenize(charmap_decode(word.encode(), "strict", _BYTE_NAMES)[0])])
+        elif (stem := word.rstrip(punctuation)) != word and stem[stem[:1] == " " :].isalpha():
+            # So is the run of marks behind a word.
+            ids = self[stem] + self[word[len(stem) :]]
         elif len(word) < 100 and (parts := word.partition("\n"))[2][:1].isalpha() and not parts[0][-1:].isspace():
             # A single line break between visible characters is a pre-token of its own.
             ids = b"".join(map(self.__getitem__, parts))

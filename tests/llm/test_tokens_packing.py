@@ -80,7 +80,7 @@ def test_exchange_empties_a_bin_that_best_fit_leaves():
 def test_words_encode_like_whole_texts():
     tokenizer = Tokenizer.from_file(tokens.tokenizer_path())
     tokenizer.encode_special_tokens = True
-    parts = ["\n", "\n\n", " ", "  ", "\t", "\r", "\0", "\x1c", "\x85", "\xa0", "a", "the", "É", "漢", "²", ".", ",", "'s", "1", "<|endoftext|>"]
+    parts = ["\n", "\n\n", " ", "  ", "\t", "\r", "\0", "\x1c", "\x85", "\xa0", "a", "the", "É", "漢", "²", ".", ",", "'s", "1", "!!", "_", "$'", "½", "<|endoftext|>"]
     pick = random.Random(7)
     texts = ["".join(pick.choices(parts, k=pick.randint(1, 9))) for _ in range(5000)] + ["line\n" * 5000 + "end"]
     encoder = tokens.encoder(tokens.tokenizer_path())
