@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,10 @@ ARROW_ROWS = 200
 SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
+#: Folders written inside the innermost ``only_last_kept``.
+_written: ContextVar[list[str] | None] = ContextVar("written", default=None)
+
+
 def table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One Parquet table of a corpus folder."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -36,9 +41,28 @@ def stored(df: DataFrame, job: str) -> DataFrame:
         df.write.parquet(path)
     finally:
         spark.conf.set(SHUFFLE_CLEANUP, before)
+    if (written := _written.get()) is not None:
+        written.append(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def only_last_kept(spark: SparkSession) -> Iterator[None]:
+    """Remove every table that ``stored`` writes inside but the last, which is the result.
+
+    The result must not read the others any more, so it has to be stored itself."""
+    outer, mine = _written.get(), []
+    token = _written.set(mine)
+    try:
+        yield
+    finally:
+        _written.reset(token)
+        for path in map(spark._jvm.org.apache.hadoop.fs.Path, mine[:-1]):
+            path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        if outer is not None:
+            outer += mine[-1:]
+
+
 def with_short_batches(spark: SparkSession) -> None:
     """Bound the memory that one batch of texts takes in a Python worker."""
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", str(ARROW_ROWS))

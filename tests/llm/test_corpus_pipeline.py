@@ -1,6 +1,9 @@
 """Stages of the corpus pipeline on rows whose ids repeat or are missing, made up for the tests."""
 
+from pathlib import Path
+
 import corpus_pipeline
+from silverline.sources.locations import output_base
 from tests.llm.test_operators import prose
 
 SCHEMA = "doc_id long, text string, n_chars long"
@@ -28,6 +31,15 @@ def test_documents_without_id_are_judged_against_the_benchmark(spark, tmp_path):
     assert {(r.doc_id, r.text) for r in left.collect()} == {(None, clean), (3, clean + " more")}
 
 
+def test_a_run_leaves_only_its_result(spark, sf001):
+    def tables():
+        return {str(p.parent) for p in Path(output_base(spark)).rglob("_SUCCESS")}
+
+    before = tables()
+    packed = corpus_pipeline.run(spark, sf001)
+    assert packed.count() > 100 and len(tables() - before) == 1
+
+
 def test_clashing_columns_come_back_and_empty_tables_pass(spark, tmp_path):
     item, texts = prose(28, 25), [prose(30 + i, 80) for i in range(12)]
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
