@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm import decontaminate, language, packing, repeats, simhash
-from silverline.llm.shared import stored, table
+from silverline.llm.shared import only_last_kept, stored, table
 
 
 def _restored(docs: DataFrame, **new: Column) -> list[Column]:
@@ -80,8 +80,13 @@ STAGES = [
 
 
 def run(spark: SparkSession, folder: str) -> DataFrame:
-    """Apply every stage to the documents of a folder; each reads what the last one wrote."""
+    """Apply every stage to the documents of a folder; each reads what the last one wrote.
+
+    Only the result stays on disk.
+    """
     docs = table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = stored(stage(spark, docs, folder), f"corpus-{name}")
+    with only_last_kept(spark):
+        for name, stage in STAGES:
+            with only_last_kept(spark):
+                docs = stored(stage(spark, docs, folder), f"corpus-{name}")
     return docs
