@@ -49,24 +49,29 @@ def with_unknown_parents(child: DataFrame, parent_ids: Mapping[str, DataFrame])
 def keep_known_parents(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write the rows of the six silver ``tables`` whose parents are all kept; return the others.
 
-    Returns one row per rejected row: ``table_name``, ``id`` and ``unknown_parents``."""
+    Returns one row per rejected row: ``table_name``, ``id`` and ``unknown_parents``.  Each table is
+    judged once and stored; kept rows, rejected rows and ids are read from there."""
     kept, rejected, ids = {}, [], {}
     for table in RAW_TABLES:
         rows = tables[table]
         if table in PARENTS:
             judged = with_unknown_parents(rows, {c: ids[parent] for c, parent in PARENTS[table].items()})
+            judged = _written(judged, f"{out_dir}/judged/{table}")
             unknown = F.size("unknown_parents") > 0
             rejected.append(judged.where(unknown).select(F.lit(table).alias("table_name"), "id", "unknown_parents"))
             rows = judged.where(~unknown).drop("unknown_parents")
         kept[table] = rows
         if any(table in parents.values() for parents in PARENTS.values()):
-            path = f"{out_dir}/ids/{table}"
-            rows.select("id").distinct().write.mode("overwrite").parquet(path)
-            ids[table] = rows.sparkSession.read.schema("id string").parquet(path)
+            ids[table] = _written(rows.select("id").distinct(), f"{out_dir}/ids/{table}")
     write_silver_tables(kept, f"{out_dir}/silver")
     return reduce(DataFrame.unionByName, rejected)
 
 
+def _written(df: DataFrame, path: str) -> DataFrame:
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def silver_with_known_parents(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Write the cleaned tables without dangling references and list the rejected rows."""
     tables = {t: silver_frame(spark, raw_dir, t) for t in RAW_TABLES}
@@ -106,10 +111,7 @@ def with_standard_values(df: DataFrame, table: str, values: DataFrame) -> DataFr
 
 def standardize_categories(tables: Mapping[str, DataFrame], out_dir: str) -> DataFrame:
     """Write silver ``tables`` with standard category values; return the mapping used."""
-    values = category_values(tables)
-    path = f"{out_dir}/category_values"
-    values.write.mode("overwrite").parquet(path)
-    mapping = values.sparkSession.read.schema(values.schema).parquet(path)
+    mapping = _written(category_values(tables), f"{out_dir}/category_values")
     write_silver_tables({t: with_standard_values(df, t, mapping) for t, df in tables.items()}, f"{out_dir}/silver")
     return mapping
 

@@ -111,3 +111,43 @@ def best_matches(projects: DataFrame, employees: DataFrame) -> DataFrame:
 def project_staffing(spark: SparkSession, raw_dir: str) -> DataFrame:
     """Five suggested employees per project, from cleaned projects and employees."""
     return best_matches(silver_frame(spark, raw_dir, "projects"), silver_frame(spark, raw_dir, "employees"))
+
+
+def project_peaks(projects: DataFrame) -> DataFrame:
+    """The most projects that each department ran at once, and when it first did.
+
+    A project runs from its start to its end date, both included, or goes on without an end date.  A
+    project id counts once.  Returns ``department_id``, ``projects``, ``peak_projects``, ``peak_from`` and ``peak_until`` (NULL while
+    the peak lasts).  Projects without a start date, or that end before it, are left out.  Only
+    the days on which a department's number of projects changes are put in order."""
+    once = projects.groupBy("id").agg(F.max(F.struct("start_date", "end_date", "department_id")).alias("p")).select("p.*")
+    periods = once.select("department_id", *[F.nullif(F.col(c), date_sentinel()).alias(c) for c in ("start_date", "end_date")])
+    periods = periods.where("start_date is not null and (end_date is null or end_date >= start_date)")
+    begins = F.struct(F.col("start_date").alias("day"), F.lit(1).alias("change"), F.lit(1).alias("begun"))
+    ends = F.struct(F.date_add("end_date", 1).alias("day"), F.lit(-1).alias("change"), F.lit(0).alias("begun"))
+    daily = (
+        periods.select("department_id", F.inline(F.array(begins, ends)))
+        .where("day is not null")
+        .groupBy("department_id", "day")
+        .agg(F.sum("change").alias("change"), F.sum("begun").alias("begun"))
+    )
+    by_day = Window.partitionBy("department_id").orderBy("day")
+    running = daily.withColumn("running", F.sum("change").over(by_day))
+    # A day on which as many projects end as begin does not end a peak.
+    stretches = running.withColumn("stretch", F.sum(F.when(F.col("change") != 0, 1).otherwise(0)).over(by_day))
+    levels = stretches.groupBy("department_id", "stretch").agg(
+        F.min("day").alias("day"), F.first("running").alias("running"), F.sum("begun").alias("begun")
+    )
+    until = F.date_add(F.lead("day").over(by_day), -1)
+    best = F.struct("running", (-F.unix_date("day")).alias("order"), F.col("day").alias("first"), F.col("until").alias("last"))
+    return (
+        levels.withColumn("until", until)
+        .groupBy("department_id")
+        .agg(F.sum("begun").alias("projects"), F.max(best).alias("best"))
+        .select("department_id", "projects", F.col("best.running").alias("peak_projects"), F.col("best.first").alias("peak_from"), F.col("best.last").alias("peak_until"))
+    )
+
+
+def peak_project_load(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Each department's busiest period by number of projects, over the cleaned projects."""
+    return project_peaks(silver_frame(spark, raw_dir, "projects"))

@@ -46,6 +46,19 @@ def test_planning_reports_match_sql(silver):
     _matches(planning.monthly_payroll(t["salary_history"]), "payroll_by_month", folder)
     _matches(planning.planned_hours(t["tasks"]), "weekly_workload", folder)
     _matches(planning.best_matches(t["projects"], t["employees"]), "project_staffing", folder)
+    _matches(planning.project_peaks(t["projects"]), "peak_project_load", folder)
+
+
+def test_a_peak_lasts_while_projects_replace_each_other(spark):
+    day = lambda d: dt.date(2024, 1, d)
+    rows = [
+        ("a", "x", day(1), day(10)), ("b", "x", day(5), day(7)), ("c", "x", day(8), day(9)),
+        ("b", "x", day(5), day(7)), ("d", "x", day(20), day(19)), ("e", "x", None, day(9)),
+        ("f", "y", day(3), None), ("g", None, day(2), day(2)),
+    ]
+    projects = spark.createDataFrame(rows, "id string, department_id string, start_date date, end_date date")
+    got = sorted((tuple(r) for r in planning.project_peaks(projects).collect()), key=str)
+    assert got == [("x", 3, 2, day(5), day(9)), ("y", 1, 1, day(3), None), (None, 1, 1, day(2), day(2))]
 
 
 def test_deliveries_match_sql_and_load_once(spark, silver):
