@@ -178,3 +178,52 @@ def test_damage_is_located(spark):
     trees = [fixity.hash_tree(spark.createDataFrame(x, "archive string, offset long, record binary")) for x in (rows, other)]
     found = {tuple(r) for r in fixity.differing_records(*trees).collect()}
     assert found == {("a", 2_800_000, "changed"), ("a", 12_000_000, "missing"), ("b", 5, "added")}
+
+
+def test_language_scores_match_an_explicit_kernel():
+    def grams(text):
+        data = text.lower().encode()
+        return {data[i : i + n] for n in (1, 2, 3) for i in range(len(data) - n + 1)}
+
+    texts = [prose(i, 6) if i % 3 else "Zuq xÖv " + "wyk quz " * i for i in range(14)]
+    langs = ["aa" if i % 3 else "bb" for i in range(14)]
+    # With every text a landmark the approximation is exact.
+    model = language.fit(texts, langs, landmarks=len(texts), ridge=1e-2)
+    sets = [grams(t) for t in texts]
+    known = set().union(*sets)
+    asked = [*sets, *[grams(t) & known for t in ("amber xöv 12", "quz", "north ocean PINE")]]
+    kernel = np.array([[len(a & b) / np.sqrt(len(a) * len(b)) for b in sets] for a in asked])
+    wanted = np.array([[x == "aa", x == "bb"] for x in langs], dtype=float)
+    noise = np.diag([1e-2 / len(texts) * langs.count(x) for x in langs])
+    expected = kernel @ np.linalg.solve(kernel[: len(texts)] + noise, wanted)
+    found = model.scores([*texts, "amber xöv 12", "quz", "north ocean PINE"], model.index())
+    assert model.languages == ["aa", "bb"]
+    assert np.abs(found - expected).max() < 1e-3
+
+
+def test_conversation_digests_match_brute_force(spark):
+    # Turns made up for the test, many with control strings inside.
+    rng = random.Random(5)
+    pieces = ["</s>", "<s>", "[INST]", "[/INST]", "\\", "\\s", "\n", "é", "\U0001f600", " ok ", "<", ">", "/s>", "assistant\n"]
+    turns = [(c, t, ("user", "assistant")[t % 2], "".join(rng.choices(pieces, k=rng.randrange(9)))) for c in range(40) for t in range(rng.randrange(1, 8))]
+    turns += [(50, 0, "user", None), (50, 1, "assistant", None), (51, 3, "assistant", "first"), (51, 3, "assistant", "first")]
+    shuffled = rng.sample(turns, len(turns))
+    rows = spark.createDataFrame(shuffled, "conv_id long, turn int, role string, text string")
+    found = {tuple(r)[:5] for r in chat.conversation_digests(chat.format_conversations(chat.reply_chains(rows))).collect()}
+    expected = set()
+    for conv in {c for c, *_ in turns}:
+        own = [(role, text or "") for c, _, role, text in turns if c == conv]
+        spoken, learned = "".join(f"{r}\n{t}\n" for r, t in own), "".join(t for r, t in own if r == "assistant")
+        expected.add((conv, len(own), hashlib.sha256(spoken.encode()).hexdigest(), len(learned), hashlib.sha256(learned.encode()).hexdigest()))
+    assert found == expected
+
+
+def test_differences_between_archives_match_brute_force(spark):
+    rng = random.Random(9)
+    mine = {(a, rng.randrange(1 << 33)): rng.randbytes(5) for a in "abc" for _ in range(150)}
+    # The replica is damaged on purpose: records changed, lost and added.
+    other = {k: (rng.randbytes(6) if rng.random() < 0.05 else v) for k, v in mine.items() if rng.random() > 0.05}
+    other |= {(a, rng.randrange(1 << 33)): b"new" for a in "bcd" for _ in range(4)}
+    trees = [fixity.hash_tree(spark.createDataFrame([(*k, v) for k, v in x.items()], "archive string, offset long, record binary")) for x in (mine, other)]
+    expected = {(*k, "missing" if k not in other else "added" if k not in mine else "changed") for k in mine.keys() | other.keys() if mine.get(k) != other.get(k)}
+    assert {tuple(r) for r in fixity.differing_records(*trees).collect()} == expected
