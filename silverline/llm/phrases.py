@@ -241,7 +241,11 @@ def phrase_counts(docs: DataFrame, longest: int = 4, least: int = 30) -> tuple[D
 
 
 def _seed(lang: str) -> np.uint64:
-    data = np.frombuffer(lang.encode(), dtype=np.uint8)
+    """A hash that tells phrases of one language from equal ones of others.
+
+    The space in front tells it from the hash of any word: texts contain the names of languages too.
+    """
+    data = np.frombuffer(f" {lang}".encode(), dtype=np.uint8)
     return word_hashes(data, np.array([0]), np.array([len(data)]))[0]
 
 

@@ -47,6 +47,13 @@ def test_collocations_match_brute_force(spark, monkeypatch):
         assert sorted(map(tuple, found)) == brute(rows, longest, least, top)
 
 
+def test_words_that_are_also_names_of_languages(spark):
+    rows = [(1, "en la en la, " * 9, "es"), (2, "es la es, " * 7, "en"), (3, "de und de, " * 8, None), (4, "und de, " * 6, "de")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    found = phrases.collocations(docs, least=5).collect()
+    assert sorted(map(tuple, found)) == brute(rows, 4, 5, 2000)
+
+
 def test_no_texts(spark):
     docs = spark.createDataFrame([(None, None, 1)], "text string, lang string, n long")
     assert phrases.collocations(docs).count() == phrases.collocations(docs.limit(0)).count() == 0
