@@ -6,6 +6,9 @@ one whose rare bigrams end earlier in the order of rarity has a pivot among the
 bigrams.  A surviving pivot has the edit wholly before or wholly behind it, so the words agree
 from their start through the pivot, or from the pivot to their end; this fixes its position too.
 Where that part is short, they must also agree in half of the rest.
+
+Every join here sorts and merges.  Both sides grow with the vocabulary, and a word has many more keys than
+Spark can foresee, so it would take the keys for a small table and gather them on the driver.
 """
 
 from __future__ import annotations
@@ -129,7 +132,7 @@ def near_words(counts: DataFrame) -> DataFrame:
     key = F.xxhash64("key").alias("key")
     probes = words.mapInArrow(lambda b: keys(b, True), schema).select(key, F.col("word").alias("a"), F.col("last").alias("last_a"))
     index = words.mapInArrow(lambda b: keys(b, False), schema).select(key, F.col("word").alias("b"), "last")
-    met = probes.join(index, "key").where("last_a <= last and a <> b and abs(length(a) - length(b)) <= 1")
+    met = probes.join(index.hint("merge"), "key").where("last_a <= last and a <> b and abs(length(a) - length(b)) <= 1")
     near = met.where(F.levenshtein("a", "b", 1) == 1)
     both = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
     return near.select(F.inline(both)).distinct()
@@ -145,10 +148,10 @@ def spelling_variants(docs: DataFrame, shortest: int = 5, least: int = 3) -> Dat
     """
     with text_sized_batches(docs.sparkSession):
         counts = stored(word_counts(docs).where((F.length("word") >= shortest) & (F.col("n") >= least)), "word-counts")
-    near = near_words(counts).join(counts.select(F.col("word").alias("b"), F.col("n").alias("n_b")), "b")
+    near = near_words(counts).join(counts.select(F.col("word").alias("b"), F.col("n").alias("n_b")).hint("merge"), "b")
     best = near.groupBy(F.col("a").alias("word")).agg(F.count("*").alias("n_near"), F.min(F.struct(-F.col("n_b"), "b")).alias("best"))
     best = best.select("word", "n_near", F.col("best.b").alias("near"), (-F.col("best.col1")).alias("near_n"))
-    forms = counts.join(best, "word", "left").withColumn("varies", F.coalesce(F.col("near_n") >= 2 * F.col("n"), F.lit(False)))
+    forms = counts.join(best.hint("merge"), "word", "left").withColumn("varies", F.coalesce(F.col("near_n") >= 2 * F.col("n"), F.lit(False)))
     forms = stored(
         forms.select("word", F.when(F.col("varies"), F.col("near")).alias("form"), "n", F.coalesce("n_near", F.lit(0)).cast("long").alias("n_near"), F.when(F.col("varies"), F.col("near_n")).alias("form_n")),
         "word-forms",
@@ -157,8 +160,8 @@ def spelling_variants(docs: DataFrame, shortest: int = 5, least: int = 3) -> Dat
     # Each step doubles the count at least, so six doublings of the path reach the end of any.
     for _ in range(6):
         further = roots.select(F.col("word").alias("root"), F.col("root").alias("next"))
-        joined = stored(roots.join(further, "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
+        joined = stored(roots.join(further.hint("merge"), "root", "left").select("word", F.coalesce("next", "root").alias("root"), F.col("next").isNotNull().alias("moved")), "word-roots")
         roots = joined.select("word", "root")
         if joined.where("moved").isEmpty():
             break
-    return forms.join(roots, "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
+    return forms.join(roots.hint("merge"), "word", "left").select("word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")

@@ -59,6 +59,14 @@ def test_long_chains_of_forms_end_at_one_root(spark):
     assert {r.root for r in found} == {chain[-1]}
 
 
+def test_no_join_gathers_words_on_the_driver(spark, capsys):
+    words = spark.createDataFrame([("amber", 9), ("ambor", 3)], "word string, n long")
+    variants.near_words(words).explain()
+    variants.spelling_variants(words.selectExpr("repeat(word || ' ', int(n)) as text")).explain()
+    plans = capsys.readouterr().out
+    assert plans.count("SortMergeJoin") == 2 and "Broadcast" not in plans
+
+
 def test_pivots_are_the_rarest_that_do_not_overlap():
     for seed in range(200):
         rng = random.Random(seed)
