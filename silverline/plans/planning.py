@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -11,6 +13,9 @@ from silverline.plans.silver import silver_frame
 
 CANDIDATES = 5
 
+#: Projects, and employees, that are compared in one task at most, about.
+PART_ROWS = 50_000
+
 
 def monthly_payroll(history: DataFrame) -> DataFrame:
     """Employees and salaries in force at each month's end, per department and currency.
@@ -86,23 +91,70 @@ def _names(lists: Column) -> Column:
     return F.array_sort(F.array_distinct(F.filter(tidy, lambda name: name != "")))
 
 
+def _with_shared(rows: DataFrame, column: str, names: DataFrame) -> DataFrame:
+    """Rows whose list in ``column`` holds some of ``names``, with the list reduced to those."""
+    lists = rows.select(column).distinct().select(column, F.explode(column).alias("name")).join(names, "name")
+    shared = lists.groupBy(column).agg(F.array_sort(F.collect_list("name")).alias("shared"))
+    return rows.join(shared, column).drop(column).withColumnRenamed("shared", column)
+
+
+def _best_in_part(teams: pa.Table, people: pa.Table) -> pa.Table:
+    """The best of some people for each of some lists of technologies."""
+    # As in Spark, a missing id comes first and missing years come last.
+    people = people.append_column("named", people.column("employee_id").is_valid())
+    people = people.sort_by([("years_experience", "descending"), ("named", "ascending"), ("employee_id", "ascending")])
+    skills = people.column("skills").combine_chunks()
+    names = skills.flatten().dictionary_encode()
+    of_name = names.indices.to_numpy()
+    order = np.argsort(of_name, kind="stable")
+    knowing = np.split(skills.value_parent_indices().to_numpy()[order], np.cumsum(np.bincount(of_name))[:-1])
+    who_knows = dict(zip(names.dictionary.to_pylist(), knowing))
+    rows, chosen = [], []
+    for row, wanted in enumerate(teams.column("technologies").to_pylist()):
+        known = [who_knows[name] for name in wanted if name in who_knows]
+        matched = np.bincount(np.concatenate(known)) if known else np.zeros(0, dtype=np.int64)
+        found: list[int] = []
+        for size in range(len(known), 0, -1):
+            found += np.flatnonzero(matched == size)[: CANDIDATES - len(found)].tolist()
+            if len(found) == CANDIDATES:
+                break
+        rows += [row] * len(found)
+        chosen += found
+    best = people.select(["skills", "employee_id", "years_experience"]).take(pa.array(chosen, pa.int64()))
+    best = best.add_column(0, "technologies", teams.column("technologies").take(pa.array(rows, pa.int64())))
+    names = pa.list_(pa.field("element", pa.string()))
+    return best.cast(pa.schema({"technologies": names, "skills": names, "employee_id": pa.string(), "years_experience": pa.int32()}))
+
+
 def best_matches(projects: DataFrame, employees: DataFrame) -> DataFrame:
     """The employees who know most of each project's technologies, up to five a project.
 
-    Projects with equal technologies and employees with equal skills are compared once, and only the five
-    best employees of each set of skills can be among a project's five.  So the pairs
-    depend on how many different sets there are, not on the number of rows."""
+    Only names that both sides have can match.  Projects and employees that are equal in these are compared
+    once, and only the five best employees of each set of skills can be among a project's five.
+    The sets are compared part by part, and each part gives at most five employees for a
+    set of technologies, so the pairs themselves are neither shuffled nor written."""
     uses = projects.groupBy(F.col("id").alias("project_id")).agg(_names(F.collect_set("technologies")).alias("technologies"))
     people = employees.groupBy(F.col("id").alias("employee_id")).agg(
         _names(F.collect_set(json_string_list(F.col("skills")))).alias("skills"), F.max("years_experience").alias("years_experience")
     )
+    wanted = projects.select(F.explode(_names(F.array("technologies"))).alias("name")).distinct()
+    known = employees.select(F.explode(_names(F.array(json_string_list(F.col("skills"))))).alias("name")).distinct()
+    names = wanted.join(known, "name")
+    uses, people = _with_shared(uses, "technologies", names), _with_shared(people, "skills", names)
     seniority = [F.desc("years_experience"), F.asc("employee_id")]
     alike = Window.partitionBy("skills").orderBy(*seniority)
     senior = people.withColumn("place", F.row_number().over(alike)).where(F.col("place") <= CANDIDATES).drop("place")
-    wanted = uses.select("technologies").distinct().select("technologies", F.explode("technologies").alias("name"))
-    known = people.select("skills").distinct().select("skills", F.explode("skills").alias("name"))
-    pairs = wanted.join(known, "name").select("technologies", "skills").distinct()
-    ranked = pairs.withColumn("matched", F.array_sort(F.array_intersect("technologies", "skills"))).join(senior, "skills")
+    team_parts, people_parts = projects.count() // PART_ROWS + 1, employees.count() // PART_ROWS + 1
+
+    def parts(number: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(number - 1)))
+
+    teams = uses.select("technologies").distinct().withColumns({"team_part": F.pmod(F.xxhash64("technologies"), F.lit(team_parts)).cast("int"), "people_part": parts(people_parts)})
+    senior = senior.withColumns({"team_part": parts(team_parts), "people_part": F.pmod(F.xxhash64("employee_id"), F.lit(people_parts)).cast("int")})
+    part = ["team_part", "people_part"]
+    schema = "technologies array<string>, skills array<string>, employee_id string, years_experience int"
+    pairs = teams.groupBy(*part).cogroup(senior.groupBy(*part)).applyInArrow(_best_in_part, schema)
+    ranked = pairs.withColumn("matched", F.array_sort(F.array_intersect("technologies", "skills")))
     order = Window.partitionBy("technologies").orderBy(F.desc(F.size("matched")), *seniority)
     best = ranked.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= CANDIDATES)
     return uses.join(best, "technologies").select("project_id", "rank", "employee_id", "matched", "years_experience")

@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import json
 import os
+import random
 import tempfile
 
 import pytest
@@ -49,6 +50,22 @@ def test_planning_reports_match_sql(silver):
     _matches(planning.project_peaks(t["projects"]), "peak_project_load", folder)
 
 
+def test_staffing_compares_sets_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(planning, "PART_ROWS", 40)
+    rng = random.Random(3)
+    names = [f"tool{i}" for i in range(12)]
+    uses = {f"p{i}": rng.sample([*names, "only here"], rng.randint(0, 6)) for i in range(100)}
+    people = {f"e{i}": (rng.sample([*names, "only there"], rng.randint(0, 6)), rng.randint(0, 4)) for i in range(150)}
+    projects = spark.createDataFrame(list(uses.items()), "id string, technologies array<string>")
+    employees = spark.createDataFrame([(e, json.dumps(s), y) for e, (s, y) in people.items()], "id string, skills string, years_experience int")
+    wanted = set()
+    for project, used in uses.items():
+        found = sorted((-len(set(used) & set(s)), -y, e) for e, (s, y) in people.items() if set(used) & set(s))
+        wanted |= {(project, rank, e, tuple(sorted(set(used) & set(people[e][0]))), -y) for rank, (_, y, e) in enumerate(found[:5], 1)}
+    found = planning.best_matches(projects, employees)
+    assert {(r[0], r[1], r[2], tuple(r[3]), r[4]) for r in found.collect()} == wanted
+
+
 def test_a_peak_lasts_while_projects_replace_each_other(spark):
     day = lambda d: dt.date(2024, 1, d)
     rows = [
