@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from silverline.functions.dates import parse_date_text
 from silverline.plans import gold, refresh, silver
 from silverline.sources import locations
+from silverline.sources.writers import write_partitioned
 from silverline.streaming import silver_stream
 
 
@@ -54,3 +55,17 @@ def test_machine_local_output_is_refused_on_a_cluster():
     assert locations.output_base(Session("local[2]")) == "file:/warehouse"
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         locations.output_base(Session("yarn"))
+
+
+def test_larger_tables_do_not_write_more_files_per_folder(spark, tmp_path):
+    advisory = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
+    before = spark.conf.get(advisory)
+    spark.conf.set(advisory, "64k")
+    try:
+        rows = spark.range(0, 60_000, 1, 8).select((F.col("id") % 300).alias("day"), F.sha2(F.col("id").cast("string"), 256).alias("text"))
+        write_partitioned(rows, str(tmp_path / "days"), ["day"])
+    finally:
+        spark.conf.set(advisory, before)
+    folders = [len(list(folder.glob("*.parquet"))) for folder in (tmp_path / "days").glob("day=*")]
+    assert len(folders) == 300 and sum(folders) == 300
+    assert spark.read.parquet(str(tmp_path / "days")).count() == 60_000
